@@ -30,3 +30,9 @@ def browser_engine(agent: Column) -> Column:
     for marker, engine in ENGINE_MARKERS[1:]:
         label = label.when(agent.contains(marker), F.lit(engine))
     return label.otherwise(F.lit(NO_ENGINE))
+
+
+def browser_engine_sql(agent: str) -> str:
+    """The same label as :func:`browser_engine`, as a SQL expression over ``agent``."""
+    cases = " ".join(f"WHEN contains({agent}, '{marker}') THEN '{engine}'" for marker, engine in ENGINE_MARKERS)
+    return f"CASE {cases} ELSE '{NO_ENGINE}' END"

@@ -1,11 +1,13 @@
 """Judging and reading one JSON Lines export line.
 
-Each non-blank line must be exactly one JSON object. Lines are parsed with
-Spark's strict JSON parser into a variant, so a line is parsed once and every
-field is then read from the parsed value:
+Each non-blank line must be exactly one JSON object. Lines are judged with
+Spark's strict JSON parser (``try_parse_json``), which rejects what JSON does
+not allow, such as single quotes. Fields of good lines are then read with
+``from_json`` under the fixed eleven-field text schema:
 
 * a JSON string field is taken as is;
-* any other non-null JSON value is taken as its JSON text;
+* any other non-null JSON value is taken as its JSON text, keys in the order
+  written (the variant type would sort them);
 * null or absent fields are null; other names are ignored.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicktrail.functions.times import epoch_seconds
-from clicktrail.schema import FIELDS
+from clicktrail.schema import FIELDS, RAW
 
 # Outcomes of judging a line. Blank lines are neither good nor bad.
 BLANK = "blank"
@@ -86,6 +88,36 @@ def shape(line: Column, value: Column) -> Column:
     )
 
 
-def raw_fields(value: Column) -> list[Column]:
-    """The eleven fields of a parsed object as named text columns."""
-    return [field_text(value, name).alias(name) for name in FIELDS]
+def raw_fields(line: Column) -> list[Column]:
+    """The eleven fields of a line holding a JSON object, as named text columns."""
+    record = F.from_json(line, RAW)
+    return [record.getField(name).alias(name) for name in FIELDS]
+
+
+def _quoted(name: str) -> str:
+    return '"' + name + '"'
+
+
+def judged_export_sql(source: str) -> str:
+    """SQL giving every column of ``source`` plus ``outcome``, the eleven fields as text and ``seconds``."""
+    from clicktrail.functions.times import epoch_seconds_sql
+
+    fields = ", ".join("json_extract_string(object_line, '$.%s') AS %s" % (_quoted(n), _quoted(n)) for n in FIELDS)
+    seconds = epoch_seconds_sql('"timestamp"')
+    return f"""
+    SELECT *, CASE
+        WHEN line IS NULL OR regexp_full_match(line, '\\s*') THEN '{BLANK}'
+        WHEN NOT is_json THEN '{NOT_JSON}'
+        WHEN object_line IS NULL THEN '{NOT_OBJECT}'
+        WHEN seconds IS NULL THEN '{BAD_TIMESTAMP}'
+        ELSE '{GOOD}' END AS outcome
+    FROM (
+      SELECT *, {seconds} AS seconds FROM (
+        SELECT *, {fields} FROM (
+          SELECT *, CASE WHEN is_json AND json_type(CASE WHEN is_json THEN line END) = 'OBJECT'
+                         THEN line END AS object_line
+          FROM (SELECT *, coalesce(json_valid(line), false) AS is_json FROM {source})
+        )
+      )
+    )
+    """

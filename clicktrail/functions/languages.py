@@ -48,3 +48,32 @@ def entry_weight(entry: Column) -> Column:
     )
     weight = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(WEIGHT_TYPE))
     return F.when((weight >= 0) & (weight <= 1), weight)
+
+
+def preferences_sql(source: str, columns: str) -> str:
+    """SQL giving ``columns, entry_no, lang, q`` (exact decimal) for each surviving entry.
+
+    ``source`` is a table or subquery with a ``language`` column; ``columns`` is
+    the comma-separated list of its columns to carry along.
+    """
+    return f"""
+    SELECT {columns}, entry_no, lang, q FROM (
+      SELECT {columns}, entry_no, lang,
+             CASE WHEN regexp_full_match(q_text, '{_PLAIN_DECIMAL[1:-1]}')
+                  THEN TRY_CAST(q_text AS {WEIGHT_TYPE.upper()}) END AS q
+      FROM (
+        SELECT {columns}, entry_no,
+               regexp_extract(entry, '{_LANG_PATTERN}', 1) AS lang,
+               CASE WHEN contains(entry, ';q=') THEN regexp_extract(entry, '{_WEIGHT_PATTERN}', 1)
+                    ELSE '1' END AS q_text
+        FROM (
+          SELECT {columns}, unnest(range(1, len(entries) + 1)) AS entry_no, unnest(entries) AS entry
+          FROM (
+            SELECT {columns},
+                   string_split(lower(regexp_replace(language, '\\s+', '', 'g')), ',') AS entries
+            FROM {source} WHERE language IS NOT NULL
+          )
+        )
+      )
+    ) WHERE lang <> '' AND q BETWEEN 0 AND 1
+    """

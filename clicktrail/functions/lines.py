@@ -46,3 +46,24 @@ def field_at(fields: Column, position: int) -> Column:
 def fields_by_name(fields: Column) -> list[Column]:
     """The eleven fields of a split line as named text columns."""
     return [field_at(fields, i).alias(name) for i, name in enumerate(FIELDS)]
+
+
+def clean_value_sql(value: str) -> str:
+    """SQL for :func:`clean_value`."""
+    return f"coalesce(translate({value}, chr(9) || chr(13) || chr(10), '   '), '{NULL_TEXT}')"
+
+
+def join_fields_sql(values: Sequence[str]) -> str:
+    """SQL for :func:`join_fields`."""
+    return " || chr(9) || ".join(clean_value_sql(v) for v in values)
+
+
+def tsv_fields_sql(source: str, keep: str = "") -> str:
+    """SQL giving ``keep`` columns and the eleven text fields of lines with 11 fields."""
+    carried = f"{keep}, " if keep else ""
+    fields = ", ".join("nullif(f[%d], '%s') AS \"%s\"" % (i + 1, NULL_TEXT, name) for i, name in enumerate(FIELDS))
+    return f"""
+    SELECT {carried}{fields}
+    FROM (SELECT {carried}string_split(line, chr(9)) AS f FROM {source})
+    WHERE len(f) = {len(FIELDS)}
+    """

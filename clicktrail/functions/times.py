@@ -86,3 +86,49 @@ def parse_date_text(text: Column) -> Column:
             offset,
         ),
     )
+
+
+def _sql_white_space() -> str:
+    return " || ".join(f"chr({ord(c)})" for c in _WHITE_SPACE)
+
+
+def epoch_seconds_sql(text: str) -> str:
+    """SQL for :func:`epoch_seconds`: whole seconds in range, else NULL."""
+    trimmed = f"trim({text}, {_sql_white_space()})"
+    return (
+        f"CASE WHEN regexp_full_match({trimmed}, '[0-9]+') "
+        f"AND TRY_CAST({trimmed} AS DECIMAL(38,0)) <= {MAX_EPOCH_SECOND} "
+        f"THEN CAST({trimmed} AS BIGINT) END"
+    )
+
+
+def seconds_to_timestamp_sql(seconds: str) -> str:
+    """SQL timestamp (UTC wall clock) of whole epoch seconds."""
+    return f"make_timestamp(CAST({seconds} AS BIGINT) * 1000000)"
+
+
+def seconds_to_date_text_sql(seconds: str) -> str:
+    """SQL for :func:`seconds_to_date_text`."""
+    return f"strftime({seconds_to_timestamp_sql(seconds)}, '%a %b %d %H:%M:%S UTC %Y')"
+
+
+def parse_date_text_sql(text: str) -> str:
+    """SQL for :func:`parse_date_text`: a UTC timestamp, or NULL."""
+    names = "['weekday', 'mon', 'd', 'h', 'mi', 's', 'zone', 'y']"
+    parts = f"regexp_extract({text}, '{_DATE_TEXT}', {names})"
+
+    def part(name: str) -> str:
+        return f"({parts}).{name}"
+
+    offsets = " ".join(f"WHEN '{name}' THEN INTERVAL '{value[:3]}' HOUR" for name, value in ZONE_OFFSETS)
+    month_at = f"instr('{MONTHS}', {part('mon')})"
+    wall = (
+        f"try_strptime({part('y')} || '-' || lpad(CAST(({month_at} + 2) // 3 AS VARCHAR), 2, '0') || '-' "
+        f"|| lpad({part('d')}, 2, '0') || ' ' || {part('h')} || ':' || {part('mi')} || ':' || {part('s')}, "
+        f"'%Y-%m-%d %H:%M:%S')"
+    )
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{_DATE_TEXT[1:-1]}') AND TRY_CAST({part('s')} AS INTEGER) < 60 "
+        f"AND {month_at} % 3 = 1 "
+        f"THEN {wall} - (CASE {part('zone')} {offsets} END) END"
+    )

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.transforms import language_preferences, video_events, with_browser_engine
+from clicktrail.functions.agents import browser_engine_sql
+from clicktrail.functions.languages import preferences_sql
+from clicktrail.operators.transforms import VIDEO_EVENTS_SQL, language_preferences, video_events, with_browser_engine
 
 
 def user_activity(clicks: DataFrame) -> DataFrame:
@@ -87,3 +89,27 @@ def language_score_sums(clicks: DataFrame) -> DataFrame:
 def language_scores(clicks: DataFrame) -> DataFrame:
     """``lang, score``: total preference weight per language, as a double."""
     return language_score_sums(clicks).select("lang", F.col("score").cast("double").alias("score"))
+
+# Reference SQL (DuckDB) stating the same results over the click_log table.
+
+USER_ACTIVITY_SQL = "SELECT username, count(*) AS event_count FROM click_log GROUP BY username"
+USER_VIDEO_ACTIONS_SQL = (
+    f"SELECT username, page_url, count(*) AS action_count FROM ({VIDEO_EVENTS_SQL}) GROUP BY username, page_url"
+)
+VIDEO_VIEWERS_SQL = (
+    "SELECT page_url, count(*) AS viewer_count "
+    f"FROM (SELECT DISTINCT page_url, username FROM ({VIDEO_EVENTS_SQL})) GROUP BY page_url"
+)
+DISTINCT_USER_AGENTS_SQL = "SELECT DISTINCT username, user_agent FROM click_log"
+USER_BROWSER_ENGINES_SQL = (
+    f"SELECT username, user_agent, {browser_engine_sql('user_agent')} AS engine FROM ({DISTINCT_USER_AGENTS_SQL})"
+)
+BROWSER_USAGE_SQL = f"SELECT engine, count(*) AS pair_count FROM ({USER_BROWSER_ENGINES_SQL}) GROUP BY engine"
+DISTINCT_USER_LANGUAGES_SQL = "SELECT DISTINCT username, language FROM click_log"
+_PAIR_PREFERENCES_SQL = preferences_sql(f"({DISTINCT_USER_LANGUAGES_SQL})", "username, language")
+USER_LANGUAGE_PREFERENCES_SQL = (
+    "SELECT username, language, CAST(entry_no AS INTEGER) AS entry_no, lang, CAST(q AS DOUBLE) AS q "
+    f"FROM ({_PAIR_PREFERENCES_SQL})"
+)
+LANGUAGE_SCORE_SUMS_SQL = f"SELECT lang, sum(q) AS score FROM ({_PAIR_PREFERENCES_SQL}) GROUP BY lang"
+LANGUAGE_SCORES_SQL = f"SELECT lang, CAST(score AS DOUBLE) AS score FROM ({LANGUAGE_SCORE_SUMS_SQL})"

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.json_lines import BAD_TIMESTAMP, BLANK, GOOD, NOT_JSON, NOT_OBJECT, REJECTION_REASONS
+from clicktrail.functions.json_lines import (
+    BAD_TIMESTAMP,
+    BLANK,
+    GOOD,
+    NOT_JSON,
+    NOT_OBJECT,
+    REJECTION_REASONS,
+    judged_export_sql,
+)
 from clicktrail.functions.lines import field_count
 from clicktrail.schema import FIELDS
 from clicktrail.sources.export import judged_lines
@@ -53,3 +61,28 @@ def converted_quality_summary(lines: DataFrame) -> DataFrame:
     """``source_file, field_count, lines``: lines per file and number of fields."""
     counted = lines.select("source_file", field_count(F.col("line")).cast("int").alias("field_count"))
     return counted.groupBy("source_file", "field_count").agg(F.count(F.lit(1)).alias("lines"))
+
+
+# Reference SQL (DuckDB) over the export_lines and converted_lines tables.
+
+_JUDGED_EXPORT_SQL = judged_export_sql("export_lines")
+QUARANTINE_BAD_JSON_LINES_SQL = (
+    f"SELECT line_id, source_file, line, outcome AS reason FROM ({_JUDGED_EXPORT_SQL}) "
+    f"WHERE outcome IN ('{NOT_JSON}', '{NOT_OBJECT}', '{BAD_TIMESTAMP}')"
+)
+EXPORT_QUALITY_SUMMARY_SQL = (
+    "SELECT source_file, count(*) AS lines, "
+    f"count_if(outcome = '{BLANK}') AS blank_lines, count_if(outcome = '{GOOD}') AS good_lines, "
+    f"count_if(outcome = '{NOT_JSON}') AS not_json, count_if(outcome = '{NOT_OBJECT}') AS not_object, "
+    f"count_if(outcome = '{BAD_TIMESTAMP}') AS bad_timestamp "
+    f"FROM ({_JUDGED_EXPORT_SQL}) GROUP BY source_file"
+)
+_FIELD_COUNT_SQL = "CAST(len(string_split(line, chr(9))) AS INTEGER)"
+QUARANTINE_BAD_TSV_LINES_SQL = (
+    f"SELECT line_id, source_file, line, {_FIELD_COUNT_SQL} AS field_count FROM converted_lines "
+    f"WHERE {_FIELD_COUNT_SQL} <> {len(FIELDS)}"
+)
+CONVERTED_QUALITY_SUMMARY_SQL = (
+    f"SELECT source_file, {_FIELD_COUNT_SQL} AS field_count, count(*) AS lines FROM converted_lines "
+    "GROUP BY source_file, field_count"
+)

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.aggregates import LANGUAGE_SCORE_SUMS_SQL, USER_ACTIVITY_SQL
 from clicktrail.session import materialize
 
 # monotonically_increasing_id puts the partition index above bit 33.
@@ -80,3 +81,20 @@ def top_n_with_ties(df: DataFrame, metric: str, n: int = 10, rank_col: str = "ra
 def top_one(df: DataFrame, key: str, metric: str) -> DataFrame:
     """The single highest row; a tie goes to the key first in ascending order, null last."""
     return df.orderBy(*ranking_order(key, metric)).limit(1)
+
+
+# Reference SQL (DuckDB) for the ranking queries over the click_log table.
+
+LEADERBOARD_SQL = (
+    "SELECT row_number() OVER (ORDER BY event_count DESC, username ASC NULLS LAST) AS position, "
+    f"username, event_count FROM ({USER_ACTIVITY_SQL})"
+)
+TOP_N_WITH_TIES_SQL = (
+    "SELECT lang, CAST(score AS DOUBLE) AS score, CAST(rank AS INTEGER) AS rank FROM ("
+    f"SELECT lang, score, dense_rank() OVER (ORDER BY score DESC) AS rank FROM ({LANGUAGE_SCORE_SUMS_SQL})"
+    ") WHERE rank <= 25"
+)
+TOP_ONE_SQL = (
+    f"SELECT username, event_count FROM ({USER_ACTIVITY_SQL}) "
+    "ORDER BY event_count DESC, username ASC NULLS LAST LIMIT 1"
+)

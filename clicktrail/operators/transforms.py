@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.agents import browser_engine
-from clicktrail.functions.languages import entry_language, entry_weight, header_entries
-from clicktrail.functions.times import epoch_seconds, seconds_to_timestamp
+from clicktrail.functions.agents import browser_engine, browser_engine_sql
+from clicktrail.functions.languages import entry_language, entry_weight, header_entries, preferences_sql
+from clicktrail.functions.times import (
+    epoch_seconds,
+    epoch_seconds_sql,
+    seconds_to_timestamp,
+    seconds_to_timestamp_sql,
+)
 from clicktrail.operators.validation import enforce
-from clicktrail.schema import VIDEO_EVENT_KEY
+from clicktrail.schema import FIELDS, VIDEO_EVENT_KEY
 
 
 def video_events(clicks: DataFrame, event_key: str = VIDEO_EVENT_KEY) -> DataFrame:
@@ -57,3 +62,19 @@ def language_preferences(df: DataFrame, header_col: str = "language") -> DataFra
         .where((F.col("lang") != "") & F.col("q").isNotNull())
         .drop("_pos", "_entry")
     )
+
+# Reference SQL (DuckDB) stating the same results over the click_log table.
+
+VIDEO_EVENTS_SQL = f"SELECT * FROM click_log WHERE key = '{VIDEO_EVENT_KEY}'"
+WITH_BROWSER_ENGINE_SQL = f"SELECT *, {browser_engine_sql('user_agent')} AS engine FROM click_log"
+LANGUAGE_PREFERENCES_SQL = (
+    "SELECT username, language, CAST(entry_no AS INTEGER) AS entry_no, lang, CAST(q AS DOUBLE) AS q "
+    f"FROM ({preferences_sql('click_log', 'username, language')})"
+)
+_TYPED_FIELDS = ", ".join(
+    f'{seconds_to_timestamp_sql("seconds")} AS "timestamp"' if name == "timestamp" else f'"{name}"' for name in FIELDS
+)
+WITH_EVENT_TIME_SQL = (
+    f"SELECT {_TYPED_FIELDS} FROM (SELECT *, {epoch_seconds_sql('timestamp')} AS seconds FROM click_log) "
+    "WHERE seconds IS NOT NULL"
+)

@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.functions.agents import browser_engine_sql
+from clicktrail.functions.languages import preferences_sql
+from clicktrail.functions.lines import NULL_TEXT
 from clicktrail.operators.aggregates import browser_usage, language_score_sums, user_activity, video_viewers
 from clicktrail.operators.ranking import ranking_order, top_n_with_ties, top_one
-from clicktrail.functions.lines import NULL_TEXT
+from clicktrail.schema import VIDEO_EVENT_KEY
 from clicktrail.sources.reports import write_report
 
 # Names of the four reports, also the folder names of a multi-report run.
@@ -91,3 +94,79 @@ def write_reports(clicks: DataFrame, out_dir: str, n: int = 10, mode: str = "err
         write_report(lines, path, mode)
         paths[name] = path
     return paths
+
+
+# Reference SQL (DuckDB). Each builder takes a relation of click rows.
+
+
+def _top_sql(rows: str, key: str, metric: str, n: int) -> str:
+    return (
+        f"SELECT {key}, {metric}, CAST(rank AS INTEGER) AS rank FROM ("
+        f"SELECT {key}, {metric}, dense_rank() OVER (ORDER BY {metric} DESC) AS rank FROM ({rows})"
+        f") WHERE rank <= {n}"
+    )
+
+
+def top_active_users_sql(clicks: str, n: int = 10) -> str:
+    return _top_sql(
+        f"SELECT username, count(*) AS event_count FROM {clicks} GROUP BY username", "username", "event_count", n
+    )
+
+
+def top_videos_sql(clicks: str, n: int = 10) -> str:
+    viewers = (
+        "SELECT page_url, count(*) AS viewer_count FROM ("
+        f"SELECT DISTINCT page_url, username FROM {clicks} WHERE key = '{VIDEO_EVENT_KEY}'"
+        ") GROUP BY page_url"
+    )
+    return _top_sql(viewers, "page_url", "viewer_count", n)
+
+
+def most_used_browser_sql(clicks: str) -> str:
+    return (
+        f"SELECT {browser_engine_sql('user_agent')} AS engine, count(*) AS pair_count "
+        f"FROM (SELECT DISTINCT username, user_agent FROM {clicks}) "
+        "GROUP BY engine ORDER BY pair_count DESC, engine ASC LIMIT 1"
+    )
+
+
+def most_used_language_exact_sql(clicks: str) -> str:
+    pairs = preferences_sql(f"(SELECT DISTINCT username, language FROM {clicks})", "username, language")
+    return f"SELECT lang, sum(q) AS score FROM ({pairs}) GROUP BY lang ORDER BY score DESC, lang ASC LIMIT 1"
+
+
+def report_lines_sql(rows: str, key: str, metric: str | None = None) -> str:
+    """``line_no, line`` of a report over the relation ``rows``, in report order."""
+    key_text = f"coalesce(CAST({key} AS VARCHAR), '{NULL_TEXT}')"
+    if metric is None:
+        order, line = f"{key} ASC NULLS LAST", key_text
+    else:
+        order, line = f"{metric} DESC, {key} ASC NULLS LAST", f"{key_text} || '-->' || CAST({metric} AS VARCHAR)"
+    return f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS line_no, {line} AS line FROM ({rows})"
+
+
+def report_tables_sql(clicks: str, n: int = 10) -> dict[str, str]:
+    """SQL of the four text reports over ``clicks``, keyed by report name."""
+    return {
+        "active_users": report_lines_sql(top_active_users_sql(clicks, n), "username", "event_count"),
+        "top_videos": report_lines_sql(top_videos_sql(clicks, n), "page_url", "viewer_count"),
+        "browser": report_lines_sql(most_used_browser_sql(clicks), "engine"),
+        "language": report_lines_sql(most_used_language_exact_sql(clicks), "lang"),
+    }
+
+
+def all_reports_sql(clicks: str, n: int = 10) -> str:
+    """``report, line_no, line`` of all four reports over ``clicks``."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report, line_no, line FROM ({sql})" for name, sql in report_tables_sql(clicks, n).items()
+    )
+
+
+TOP_ACTIVE_USERS_SQL = top_active_users_sql("click_log")
+TOP_VIDEOS_SQL = top_videos_sql("click_log")
+MOST_USED_BROWSER_SQL = most_used_browser_sql("click_log")
+MOST_USED_LANGUAGE_SQL = (
+    f"SELECT lang, CAST(score AS DOUBLE) AS score FROM ({most_used_language_exact_sql('click_log')})"
+)
+REPORT_LINES_SQL = report_lines_sql(TOP_VIDEOS_SQL, "page_url", "viewer_count")
+WRITE_REPORT_SQL = report_lines_sql(TOP_ACTIVE_USERS_SQL, "username", "event_count")
