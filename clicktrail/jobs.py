@@ -17,6 +17,7 @@ Tables:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from clicktrail.plans import convert, reports
 from clicktrail.session import work_path
 from clicktrail.sources import export, tsv
 from clicktrail.sources.reports import read_report, write_report as write_report_folder
+from clicktrail.streaming import export_lines as stream_lines
+from clicktrail.streaming import publish, running
+from clicktrail.streaming.sources import click_stream, export_line_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -308,3 +312,134 @@ def approx_browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_active_users(click_log(spark, data_dir), share=0.001)
+
+
+# Streams. Each job streams one table of the folder through a fresh checkpoint
+# until all of it has been read, then returns the published result.
+
+
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream the table ``name`` of ``data_dir``.
+
+    A table stored as a single Parquet file is streamed from its folder with a
+    file-name filter; a table stored as a folder of parts is streamed as is.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, None
+
+
+def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder, glob = _stream_source(spark, data_dir, "click_log")
+    return click_stream(spark, folder, glob, max_files_per_trigger=1)
+
+
+def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder, glob = _stream_source(spark, data_dir, "export_lines")
+    return export_line_stream(spark, folder, glob, max_files_per_trigger=1)
+
+
+def _published(spark: SparkSession, read, schema) -> DataFrame:
+    """What a stream published, or no rows when it never published a batch."""
+    try:
+        return read()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _run_changelog(spark: SparkSession, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+    out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
+    publish.start_changelog(aggregate, out, checkpoint).awaitTermination()
+    return _published(spark, lambda: publish.read_changelog(spark, out, keys), aggregate.schema)
+
+
+def _run_snapshots(spark: SparkSession, name: str, aggregate: DataFrame, rank) -> DataFrame:
+    out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
+    publish.start_snapshots(aggregate, rank, out, checkpoint).awaitTermination()
+    return _published(spark, lambda: publish.read_latest_snapshot(spark, out), rank(aggregate.sparkSession.createDataFrame([], aggregate.schema)).schema)
+
+
+def _as_double_score(df: DataFrame) -> DataFrame:
+    return df.withColumn("score", F.col("score").cast("double"))
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running event count per user over the click stream."""
+    return _run_changelog(spark, "stream_user_activity", running.running_user_activity(_clicks_stream(spark, data_dir)), ["username"])
+
+
+def stream_video_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running distinct viewers per video over the click stream."""
+    return _run_changelog(spark, "stream_video_viewers", running.running_video_viewers(_clicks_stream(spark, data_dir)), ["page_url"])
+
+
+def stream_browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running distinct (user, agent) pairs per engine over the click stream."""
+    return _run_changelog(spark, "stream_browser_usage", running.running_browser_usage(_clicks_stream(spark, data_dir)), ["engine"])
+
+
+def stream_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total preference weight per language over the click stream."""
+    sums = running.running_language_score_sums(_clicks_stream(spark, data_dir))
+    return _as_double_score(_run_changelog(spark, "stream_language_scores", sums, ["lang"]))
+
+
+def stream_top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top active users (n = 10, ties kept), republished after every batch."""
+
+    def rank(counts: DataFrame) -> DataFrame:
+        return reports.top_n_with_ties(counts, "event_count", 10).select("username", "event_count", "rank")
+
+    return _run_snapshots(spark, "stream_top_active_users", running.running_user_activity(_clicks_stream(spark, data_dir)), rank)
+
+
+def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos by distinct viewers (n = 10, ties kept), republished after every batch."""
+
+    def rank(viewers: DataFrame) -> DataFrame:
+        return reports.top_n_with_ties(viewers, "viewer_count", 10).select("page_url", "viewer_count", "rank")
+
+    return _run_snapshots(spark, "stream_top_videos", running.running_video_viewers(_clicks_stream(spark, data_dir)), rank)
+
+
+def stream_most_used_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most used engine, republished after every batch."""
+
+    def rank(usage: DataFrame) -> DataFrame:
+        return ranking.top_one(usage, "engine", "pair_count").select("engine", "pair_count")
+
+    return _run_snapshots(spark, "stream_most_used_browser", running.running_browser_usage(_clicks_stream(spark, data_dir)), rank)
+
+
+def stream_most_used_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most preferred language, republished after every batch."""
+
+    def rank(sums: DataFrame) -> DataFrame:
+        return _as_double_score(ranking.top_one(sums, "lang", "score").select("lang", "score"))
+
+    sums = running.running_language_score_sums(_clicks_stream(spark, data_dir))
+    return _run_snapshots(spark, "stream_most_used_language", sums, rank)
+
+
+def stream_convert_json_to_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export converted as a stream, bad lines dropped; the committed text read back."""
+    out, checkpoint = work_path(spark, "stream_convert_json_to_tsv"), work_path(spark, "stream_convert-checkpoint")
+    stream_lines.start_convert(_export_stream(spark, data_dir), out, checkpoint).awaitTermination()
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def stream_quarantine_bad_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad export lines with reasons, quarantined as a stream."""
+    out, checkpoint = work_path(spark, "stream_quarantine"), work_path(spark, "stream_quarantine-checkpoint")
+    lines = _export_stream(spark, data_dir)
+    stream_lines.start_quarantine(lines, out, checkpoint).awaitTermination()
+    return spark.read.parquet(out).select("line_id", "source_file", "line", "reason")
+
+
+def stream_load_clicks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed clicks table upserted by line id from the export stream."""
+    table, checkpoint = work_path(spark, "stream_load_clicks_table"), work_path(spark, "stream_load-checkpoint")
+    stream_lines.start_load_clicks(_export_stream(spark, data_dir), table, checkpoint).awaitTermination()
+    return stream_lines.read_clicks_table(spark, table)
