@@ -3,55 +3,60 @@
 Each of these is one aggregation whose partial state is a fixed-size sketch,
 so the shuffle carries sketches rather than distinct keys or raw rows:
 
-* distinct viewers and distinct (user, agent) pairs use HyperLogLog++ with a
-  relative standard error of 1% (5% is five standard errors);
+* distinct viewers and distinct (user, agent) pairs use the DataSketches HLL
+  sketch. Small sets are kept as exact hash coupons, and large ones have a
+  relative standard error near 0.65% at the default size, so a 5% bound is
+  many standard errors away;
 * heavy users use a frequent-items sketch tracking enough items that its
   count error stays below 0.005% of all rows.
 
-A null user is a real value here: distinct counts hash a one-field struct,
-which is never null, and the heavy-user pass counts the null user exactly.
+A null user is a real value here: distinct values are sketched by the JSON
+text of a struct of the key columns, which tells null from empty and never is
+null itself, and the heavy-user pass counts the null user exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.transforms import video_events, with_browser_engine
 
-# Relative standard error of the HyperLogLog++ estimates.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets: 2^14 buckets, about 0.65% standard error.
+HLL_LG_K = 14
 
 # Items tracked by the frequent-items sketch; its error is about 3.5 / 2^17 of
 # the row count at this size, well under the 0.005% the heavy-user cut needs.
 TRACKED_ITEMS = 100000
 
 
-def approx_video_viewers(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(*columns: str, lg_k: int = HLL_LG_K) -> Column:
+    """Aggregate: estimated number of distinct values of ``columns``, nulls included."""
+    key = F.to_json(F.struct(*columns))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double")
+
+
+def approx_video_viewers(clicks: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """``page_url, viewer_estimate``: estimated distinct viewers of every video."""
     return (
         video_events(clicks)
         .groupBy("page_url")
-        .agg(F.approx_count_distinct(F.struct("username"), rsd).cast("double").alias("viewer_estimate"))
+        .agg(distinct_estimate("username", lg_k=lg_k).alias("viewer_estimate"))
     )
 
 
-def approx_top_videos(clicks: DataFrame, n: int = 10, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_top_videos(clicks: DataFrame, n: int = 10, lg_k: int = HLL_LG_K) -> DataFrame:
     """About the ``n`` videos with the most distinct viewers, by estimate."""
-    estimates = approx_video_viewers(clicks, rsd)
+    estimates = approx_video_viewers(clicks, lg_k)
     return estimates.orderBy(F.col("viewer_estimate").desc(), F.col("page_url").asc_nulls_last()).limit(n)
 
 
-def approx_browser_usage(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_browser_usage(clicks: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """``engine, pair_estimate``: estimated distinct (user, agent) pairs per engine."""
     return (
         with_browser_engine(clicks.select("username", "user_agent"))
         .groupBy("engine")
-        .agg(
-            F.approx_count_distinct(F.struct("username", "user_agent"), rsd)
-            .cast("double")
-            .alias("pair_estimate")
-        )
+        .agg(distinct_estimate("username", "user_agent", lg_k=lg_k).alias("pair_estimate"))
     )
 
 
@@ -75,6 +80,7 @@ def approx_top_active_users(clicks: DataFrame, share: float = 0.001) -> DataFram
         F.lit(None).cast("string").alias("item"), F.col("_anonymous").cast("long").alias("count")
     )
     items = summary.select("_rows", F.explode(F.concat("_top", F.array(anonymous))).alias("_item"))
-    return items.where(F.col("_item.count") >= F.lit(cut) * F.col("_rows")).select(
+    enough = (F.col("_item.count") > 0) & (F.col("_item.count") >= F.lit(cut) * F.col("_rows"))
+    return items.where(enough).select(
         F.col("_item.item").alias("username"), F.col("_item.count").cast("double").alias("event_estimate")
     )
