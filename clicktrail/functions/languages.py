@@ -41,12 +41,41 @@ def entry_language(entry: Column) -> Column:
     return F.regexp_extract(entry, _LANG_PATTERN, 1)
 
 
+def entry_weight_text(entry: Column) -> Column:
+    """Text of an entry's weight: what follows the first ``;q=``, or ``1`` without one."""
+    return F.when(entry.contains(";q="), F.regexp_extract(entry, _WEIGHT_PATTERN, 1)).otherwise(F.lit("1"))
+
+
+def weight_value(text: Column) -> Column:
+    """Exact decimal of a weight text, or null unless it is a plain decimal number.
+
+    The range 0 to 1 is checked by the caller on the result.
+    """
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(WEIGHT_TYPE))
+
+
+def parsed_entries(header: Column) -> Column:
+    """Array of ``struct(entry_no, lang, q)`` for the surviving entries of a header.
+
+    Each step is a separate pass over the array, so every regular expression
+    runs once per entry; a null header gives a null array.
+    """
+    raw = F.transform(
+        header_entries(header),
+        lambda entry, i: F.struct(
+            (i + 1).alias("entry_no"), entry_language(entry).alias("lang"), entry_weight_text(entry).alias("q_text")
+        ),
+    )
+    typed = F.transform(
+        raw,
+        lambda e: F.struct(e["entry_no"].alias("entry_no"), e["lang"].alias("lang"), weight_value(e["q_text"]).alias("q")),
+    )
+    return F.filter(typed, lambda e: (e["lang"] != "") & e["q"].between(0, 1))
+
+
 def entry_weight(entry: Column) -> Column:
     """Exact weight of one entry as a decimal, or null when it is not valid."""
-    text = F.when(entry.contains(";q="), F.regexp_extract(entry, _WEIGHT_PATTERN, 1)).otherwise(
-        F.lit("1")
-    )
-    weight = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(WEIGHT_TYPE))
+    weight = weight_value(entry_weight_text(entry))
     return F.when((weight >= 0) & (weight <= 1), weight)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.agents import browser_engine, browser_engine_sql
-from clicktrail.functions.languages import entry_language, entry_weight, header_entries, preferences_sql
+from clicktrail.functions.languages import parsed_entries, preferences_sql
 from clicktrail.functions.times import (
     epoch_seconds,
     epoch_seconds_sql,
@@ -54,14 +54,8 @@ def language_preferences(df: DataFrame, header_col: str = "language") -> DataFra
     dropped), ``lang`` and the exact decimal weight ``q``. A null or empty
     header gives no rows; repeated input rows repeat their output.
     """
-    exploded = df.select("*", F.posexplode(header_entries(F.col(header_col))).alias("_pos", "_entry"))
-    return (
-        exploded.withColumn("entry_no", (F.col("_pos") + 1).cast("int"))
-        .withColumn("lang", entry_language(F.col("_entry")))
-        .withColumn("q", entry_weight(F.col("_entry")))
-        .where((F.col("lang") != "") & F.col("q").isNotNull())
-        .drop("_pos", "_entry")
-    )
+    return df.select("*", F.inline(parsed_entries(F.col(header_col))))
+
 
 # Reference SQL (DuckDB) stating the same results over the click_log table.
 
