@@ -1,20 +1,24 @@
 """Judging and reading one JSON Lines export line.
 
-Each non-blank line must be exactly one JSON object. Lines are judged with
-Spark's strict JSON parser (``try_parse_json``), which rejects what JSON does
-not allow, such as single quotes. Fields of good lines are then read with
-``from_json`` under the fixed eleven-field text schema:
+Each non-blank line must be exactly one JSON object. A line is parsed once
+with ``from_json`` under the fixed eleven-field text schema plus a corrupt
+record column, with the lenient parser options turned off:
 
 * a JSON string field is taken as is;
 * any other non-null JSON value is taken as its JSON text, keys in the order
-  written (the variant type would sort them);
+  written;
 * null or absent fields are null; other names are ignored.
+
+Lines ``from_json`` cannot read as an object are few; only for those the
+strict variant parser (``try_parse_json``) tells text that is not JSON at all
+from JSON that is not an object.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail.functions.times import epoch_seconds
 from clicktrail.schema import FIELDS, RAW
@@ -30,6 +34,21 @@ REJECTION_REASONS = (NOT_JSON, NOT_OBJECT, BAD_TIMESTAMP)
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\n\r"
 
+CORRUPT_COLUMN = "_corrupt_record"
+
+# The eleven text fields plus the column where unreadable lines land.
+RECORD = T.StructType(list(RAW.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+
+# Parser options: keep unreadable lines, and accept only standard JSON.
+PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+}
+
 
 def is_blank(line: Column) -> Column:
     """True for an empty line or one of white space only (null counts as blank)."""
@@ -41,56 +60,54 @@ def json_body(line: Column) -> Column:
     return F.btrim(line, F.lit(_JSON_SPACE))
 
 
-def parsed(line: Column) -> Column:
-    """The line as a variant, or null when it is not valid JSON text."""
+def parse_record(line: Column) -> Column:
+    """The line read as a record of the eleven fields and ``_corrupt_record``."""
+    return F.from_json(line, RECORD, PARSE_OPTIONS)
+
+
+def is_valid_json(line: Column) -> Column:
+    """True when the whole line is one JSON value (checked strictly)."""
     body = json_body(line)
-    value = F.try_parse_json(body)
     # The variant parser stops after the first complete value, so also require
-    # the text to end where a value of that kind ends; trailing text makes the
-    # line invalid JSON.
+    # the text to end where a value of that kind ends.
     last = F.substring(body, -1, 1)
     complete = (
         F.when(F.startswith(body, F.lit("{")), last == "}")
         .when(F.startswith(body, F.lit("[")), last == "]")
         .otherwise(last.rlike(r'["0-9el]'))
     )
-    return F.when(complete, value)
-
+    return complete & F.try_parse_json(body).isNotNull()
 
-def is_object(line: Column) -> Column:
-    """True when a line that is valid JSON holds an object."""
-    return F.startswith(json_body(line), F.lit("{"))
 
-
-def field_text(value: Column, name: str) -> Column:
-    """Field ``name`` of a parsed object as text (see the module rules)."""
-    return F.try_variant_get(value, f"$['{name}']", "string")
-
-
-def judge(line: Column, value: Column) -> Column:
-    """Outcome of a line given its parsed variant: one of the module constants."""
+def is_object(line: Column, record: Column) -> Column:
+    """True when the line holds one JSON object."""
+    body = json_body(line)
     return (
-        F.when(is_blank(line), F.lit(BLANK))
-        .when(value.isNull(), F.lit(NOT_JSON))
-        .when(~is_object(line), F.lit(NOT_OBJECT))
-        .when(epoch_seconds(field_text(value, "timestamp")).isNull(), F.lit(BAD_TIMESTAMP))
-        .otherwise(F.lit(GOOD))
+        record.isNotNull()
+        & record.getField(CORRUPT_COLUMN).isNull()
+        & F.startswith(body, F.lit("{"))
+        & F.endswith(body, F.lit("}"))
     )
 
 
-def shape(line: Column, value: Column) -> Column:
-    """Like :func:`judge` but without judging the timestamp."""
+def judge(line: Column, record: Column, check_time: bool = True) -> Column:
+    """Outcome of a line given its parsed record: one of the module constants.
+
+    Without ``check_time`` an object line is good whatever its timestamp.
+    """
+    obj = is_object(line, record)
+    outcome = F.when(is_blank(line), F.lit(BLANK))
+    if check_time:
+        outcome = outcome.when(obj & epoch_seconds(record.getField("timestamp")).isNull(), F.lit(BAD_TIMESTAMP))
     return (
-        F.when(is_blank(line), F.lit(BLANK))
-        .when(value.isNull(), F.lit(NOT_JSON))
-        .when(~is_object(line), F.lit(NOT_OBJECT))
-        .otherwise(F.lit(GOOD))
+        outcome.when(obj, F.lit(GOOD))
+        .when(is_valid_json(line), F.lit(NOT_OBJECT))
+        .otherwise(F.lit(NOT_JSON))
     )
 
 
-def raw_fields(line: Column) -> list[Column]:
-    """The eleven fields of a line holding a JSON object, as named text columns."""
-    record = F.from_json(line, RAW)
+def raw_fields(record: Column) -> list[Column]:
+    """The eleven fields of a parsed record as named text columns."""
     return [record.getField(name).alias(name) for name in FIELDS]
 
 
