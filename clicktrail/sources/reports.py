@@ -1,18 +1,14 @@
 """Text reports: one line per result row, in rank order.
 
 A report folder holds part files whose names sort in the order they were
-written; read back file by file, the lines come in report order. Reading back
-keeps that order exactly: rows are ordered by file, by split within the file,
-and by their place in the split, then numbered.
+written; read back file by file, the lines come in report order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.ranking import number_rows
-
 
 def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the ``line`` column of an already ordered DataFrame as a text folder.
@@ -24,12 +20,27 @@ def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line``: the report's lines numbered from 1 in file order."""
+    """``line_no, line``: the report's lines numbered from 1 in file order.
+
+    Each split of a file is read by one task, front to back, so a row's place
+    within its split is its row id minus the split's smallest row id. One small
+    row per split (file, start offset, line count) gives each split's offset
+    in file order; no sort of the lines and no single-task step is needed.
+    """
     scanned = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
+        F.monotonically_increasing_id().alias("_row_id"),
+    )
+    splits = scanned.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first_id")
+    )
+    # One row per file split: bounded by the number of splits, not of lines.
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_file", "_block", "_first_id", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = number_rows(scanned, [F.col("_file"), F.col("_block"), F.col("_seq")], "line_no")
-    return numbered.select(F.col("line_no").cast("int").alias("line_no"), "line")
+    numbered = scanned.join(F.broadcast(offsets), ["_file", "_block"])
+    line_no = F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1
+    return numbered.select(line_no.cast("int").alias("line_no"), "line")

@@ -210,3 +210,20 @@ def test_empty_input_writes_an_empty_report(spark, tmp_dir):
     write_report(reports.report_lines(reports.top_active_users(clicks(spark, [])), "username", "event_count"), dst)
     assert os.path.exists(f"{dst}/_SUCCESS")
     assert read_report(spark, dst).count() == 0
+
+
+def test_report_read_back_when_files_are_split(spark, tmp_dir):
+    rows = [click(username=f"user{i:05d}") for i in range(3000)]
+    top = reports.top_active_users(clicks(spark, rows), n=1)
+    dst = f"{tmp_dir}/report"
+    write_report(reports.report_lines(top, "username", "event_count"), dst)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        back = read_report(spark, dst)
+        assert spark.read.text(dst).rdd.getNumPartitions() > 5
+        got = [(r.line_no, r.line) for r in back.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == [(i + 1, f"user{i:05d}-->1") for i in range(3000)]
