@@ -8,8 +8,8 @@ None of these moves a whole table into one partition:
   the data size, and a tie of any size at the cut-off is kept without being
   gathered in one task.
 * ``number_rows`` gives consecutive positions in a total order from a range
-  partitioned sort: each partition is numbered locally, and the per-partition
-  row counts (one row per partition) give the offsets.
+  partitioned sort written as ordered part files: each row's index in its file
+  plus the row counts of earlier files (one row per file) give its position.
 * ``top_one`` is a bounded top-1.
 """
 
@@ -21,37 +21,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.aggregates import LANGUAGE_SCORE_SUMS_SQL, USER_ACTIVITY_SQL
-from clicktrail.session import materialize
-
-# monotonically_increasing_id puts the partition index above bit 33.
-_PARTITION_SHIFT = 33
-_LOCAL_MASK = (1 << _PARTITION_SHIFT) - 1
-
+from clicktrail.session import work_path
 
 def ranking_order(key: str, metric: str) -> list[Column]:
     """Metric descending, then key ascending by code point with null last."""
     return [F.col(metric).desc(), F.col(key).asc_nulls_last()]
 
 
+def file_order(file_path: Column) -> list[Column]:
+    """Order of the part files a sorted write produced: by part number, then file counter."""
+    name = F.regexp_extract(file_path, r"([^/]*)$", 1)
+    return [
+        F.regexp_extract(name, r"^part-([0-9]+)", 1).cast("long"),
+        F.regexp_extract(name, r"-c([0-9]+)\.", 1).cast("long"),
+        name,
+    ]
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name``: consecutive positions 1, 2, ... in the given total order.
 
-    The sorted table is checkpointed so that the row ids used for numbering are
-    computed over fixed partitions; the result keeps the sorted partition order.
+    The rows are sorted (range partitioned, so the sort is spread over many
+    tasks) and written as Parquet part files in order. A row's position is then
+    its row index within its file plus the rows of all earlier files; the
+    per-file row counts are one small row per file.
     """
-    ordered = materialize(df.orderBy(*order))
-    tagged = ordered.withColumn("_row_id", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_row_id", _PARTITION_SHIFT)).withColumn(
-        "_local", F.col("_row_id").bitwiseAND(F.lit(_LOCAL_MASK))
-    )
-    # One row per partition of the sorted table: bounded by its partition count.
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_local") + 1).drop(
-        "_row_id", "_part", "_local", "_offset"
+    spark = df.sparkSession
+    path = work_path(spark, "numbered")
+    df.orderBy(*order).write.parquet(path)
+    stored = spark.read.parquet(path)
+    columns = stored.columns
+    located = stored.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row_index"),
     )
+    files = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per part file: bounded by the sort's partition count.
+    before = Window.orderBy(*file_order(F.col("_file"))).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    numbered = located.join(F.broadcast(offsets), "_file")
+    return numbered.select(*columns, (F.col("_offset") + F.col("_row_index") + 1).alias(name))
 
 
 def leaderboard(df: DataFrame, key: str, metric: str, name: str = "position") -> DataFrame:

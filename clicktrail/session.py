@@ -36,12 +36,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/clicktrail-work/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from there.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and continue from the copy.
 
-    This fixes the contents and partitioning of ``df`` (so nondeterministic
-    expressions such as row ids see the same rows twice) and cuts lineage so a
-    lost executor does not trigger a recompute of the whole upstream plan.
+    The input is computed once, its contents are fixed (so nondeterministic
+    expressions see the same rows on every later read), and lineage is cut:
+    a lost executor does not trigger a recompute of the upstream plan. Later
+    reads take only the columns they need.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

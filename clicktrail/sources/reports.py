@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktrail.operators.ranking import file_order
+
 
 def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the ``line`` column of an already ordered DataFrame as a text folder.
@@ -37,7 +39,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first_id")
     )
     # One row per file split: bounded by the number of splits, not of lines.
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_order(F.col("_file")), "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_file", "_block", "_first_id", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")
     )

@@ -137,7 +137,12 @@ def test_leaderboard_positions_are_a_total_order(spark):
 def test_leaderboard_numbers_many_partitions(spark):
     rows = [click(username=f"u{i:04d}") for i in range(500) for _ in range(i % 7 + 1)]
     df = aggregates.user_activity(clicks(spark, rows).repartition(13))
-    got = ranking.leaderboard(df, "username", "event_count").orderBy("position").collect()
+    # Keep the sort's partitions apart so the positions span several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ranking.leaderboard(df, "username", "event_count").orderBy("position").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [r.position for r in got] == list(range(1, 501))
     keys = [(-r.event_count, r.username) for r in got]
     assert keys == sorted(keys)
