@@ -11,6 +11,8 @@ Each report counts a different unit; see ``operators.aggregates``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,15 +86,17 @@ def write_reports(clicks: DataFrame, out_dir: str, n: int = 10, mode: str = "err
     """Write the four reports under ``out_dir``, one folder each; return their paths.
 
     ``clicks`` should already be materialized (see ``session.materialize``) so
-    that the input is read and validated once for all four. Each folder is
-    committed on its own; with ``mode="overwrite"`` a rerun after a stop
-    rewrites every folder, so no partial report remains.
+    that the input is read and validated once for all four. The four writes are
+    independent Spark jobs and are submitted together. Each folder is committed
+    on its own; with ``mode="overwrite"`` a rerun after a stop rewrites every
+    folder, so no partial report remains.
     """
-    paths = {}
-    for name, lines in report_tables(clicks, n).items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_report(lines, path, mode)
-        paths[name] = path
+    tables = report_tables(clicks, n)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write_report, lines, paths[name], mode) for name, lines in tables.items()]
+        for future in futures:
+            future.result()
     return paths
 
 
