@@ -25,10 +25,13 @@ MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 ZONE_OFFSETS = (("UTC", "+00:00"), ("GMT", "+00:00"), ("PST", "-08:00"), ("PDT", "-07:00"))
 
 _DATE_TEXT = (
-    r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2}) ([0-9]{1,2}) "
+    r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2}) ([0-9]{2}) "
     r"([0-9]{2}):([0-9]{2}):([0-9]{2}) ([A-Z]{3}) ([0-9]{4})$"
 )
 
+# 1-based start and length of each part of a date text that matches the layout.
+_DATE_PARTS = {"mon": (5, 3), "d": (9, 2), "h": (12, 2), "mi": (15, 2), "s": (18, 2), "zone": (21, 3), "y": (25, 4)}
+
 
 def epoch_seconds(text: Column) -> Column:
     """Whole epoch seconds in ``text``, or null unless it is a good time.
@@ -62,30 +65,25 @@ def parse_date_text(text: Column) -> Column:
     """Timestamp of a date text, or null when it does not parse.
 
     UTC and GMT are taken as +0, PST as -8 hours and PDT as -7 hours; other
-    zone names, impossible dates and other layouts give null.
+    zone names, impossible dates and other layouts give null. One regular
+    expression checks the layout; the parts are then read by position.
     """
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _DATE_TEXT, i)
+    def part(name: str) -> Column:
+        start, length = _DATE_PARTS[name]
+        return F.substring(text, start, length)
+
+    def number(name: str) -> Column:
+        return part(name).try_cast("int")
 
-    month_at = F.instr(F.lit(MONTHS), part(2))
+    month_at = F.instr(F.lit(MONTHS), part("mon"))
     month = F.when((month_at > 0) & (month_at % 3 == 1), ((month_at + 2) / 3).cast("int"))
-    zone = part(7)
+    zone = part("zone")
     offset = None
     for name, value in ZONE_OFFSETS:
-        offset = (F.when(zone == name, F.lit(value)) if offset is None else offset.when(zone == name, F.lit(value)))
-    return F.when(
-        text.rlike(_DATE_TEXT) & (part(6).cast("int") < 60),
-        F.try_make_timestamp(
-            part(8).cast("int"),
-            month,
-            part(3).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            part(6).cast("int"),
-            offset,
-        ),
-    )
+        offset = F.when(zone == name, F.lit(value)) if offset is None else offset.when(zone == name, F.lit(value))
+    stamp = F.try_make_timestamp(number("y"), month, number("d"), number("h"), number("mi"), number("s"), offset)
+    return F.when(text.rlike(_DATE_TEXT), F.when(number("s") < 60, stamp))
 
 
 def _sql_white_space() -> str:

@@ -17,7 +17,7 @@ null itself, and the heavy-user pass counts the null user exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.transforms import video_events, with_browser_engine
@@ -60,27 +60,35 @@ def approx_browser_usage(clicks: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
-def approx_top_active_users(clicks: DataFrame, share: float = 0.001) -> DataFrame:
+def approx_top_active_users(clicks: DataFrame, share: float = 0.001, buckets: int = 64) -> DataFrame:
     """``username, event_estimate``: users holding at least ``share`` of all rows.
 
     Every user at or above ``share`` is returned and none below 0.9 of it; the
     cut is made halfway, at 0.95 ``share``, on estimates whose error is far
     smaller than the 0.05 ``share`` margin on either side.
+
+    Users are spread over ``buckets`` by a hash of the name and sketched per
+    bucket, so the sketches are merged by many tasks rather than one; a
+    bucket's error is bounded by its own row count, hence by the total.
     """
     cut = 0.95 * share
     # No more than 1 / cut users can pass the cut.
     k = int(1.0 / cut) + 1
-    summary = clicks.select(F.col("username")).agg(
+    bucket = F.pmod(F.xxhash64("username"), F.lit(buckets))
+    per_bucket = clicks.select("username", bucket.alias("_bucket")).groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("username").isNull()).alias("_anonymous"),
         F.expr(f"approx_top_k(username, {k}, {TRACKED_ITEMS})").alias("_top"),
     )
-    # The sketch skips nulls; the null user's exact count joins its items.
+    # One row per bucket: the total row count is a bounded window.
+    everywhere = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = per_bucket.withColumn("_total", F.sum("_rows").over(everywhere))
+    # The sketch skips nulls; the null user's exact count joins its bucket's items.
     anonymous = F.struct(
         F.lit(None).cast("string").alias("item"), F.col("_anonymous").cast("long").alias("count")
     )
-    items = summary.select("_rows", F.explode(F.concat("_top", F.array(anonymous))).alias("_item"))
-    enough = (F.col("_item.count") > 0) & (F.col("_item.count") >= F.lit(cut) * F.col("_rows"))
+    items = totals.select("_total", F.explode(F.concat("_top", F.array(anonymous))).alias("_item"))
+    enough = (F.col("_item.count") > 0) & (F.col("_item.count") >= F.lit(cut) * F.col("_total"))
     return items.where(enough).select(
         F.col("_item.item").alias("username"), F.col("_item.count").cast("double").alias("event_estimate")
     )

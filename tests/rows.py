@@ -1,4 +1,4 @@
-"""Small click tables built in tests."""
+"""Small click tables built in tests; every user, page and header here is made up."""
 
 from __future__ import annotations
 

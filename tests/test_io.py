@@ -42,6 +42,7 @@ def test_documented_record_converts_to_documented_line(spark, tmp_dir):
     assert os.path.exists(f"{dst}/_SUCCESS")
 
 
+# Broken and odd export lines below are made up for the test.
 @pytest.mark.parametrize(
     "line, outcome",
     [
@@ -121,6 +122,7 @@ def test_control_characters_become_spaces(spark, tmp_dir):
 
 
 def test_tsv_field_counts_and_nulls(spark):
+    # Made-up converted lines: one good, one cut short, one with an extra field, one blank.
     eleven = "\t".join(["k", "null", "u", "Fri Mar 01 07:02:48 UTC 2013", "p", "c", "s", "en", "null", "ip", ""])
     lines = lines_df(spark, [eleven, "a\tb\tc", eleven + "\textra", ""])
     got = tsv.read_clickstream_tsv(spark, lines.select("line"), on_bad="drop").collect()
