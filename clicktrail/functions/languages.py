@@ -68,7 +68,9 @@ def parsed_entries(header: Column) -> Column:
     )
     typed = F.transform(
         raw,
-        lambda e: F.struct(e["entry_no"].alias("entry_no"), e["lang"].alias("lang"), weight_value(e["q_text"]).alias("q")),
+        lambda e: F.struct(
+            e["entry_no"].alias("entry_no"), e["lang"].alias("lang"), weight_value(e["q_text"]).alias("q")
+        ),
     )
     return F.filter(typed, lambda e: (e["lang"] != "") & e["q"].between(0, 1))
 

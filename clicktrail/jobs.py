@@ -255,7 +255,10 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    parts = [read_report(spark, paths[name]).select(F.lit(name).alias("report"), "line_no", "line") for name in reports.REPORTS]
+    parts = [
+        read_report(spark, paths[name]).select(F.lit(name).alias("report"), "line_no", "line")
+        for name in reports.REPORTS
+    ]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -358,7 +361,8 @@ def _run_changelog(spark: SparkSession, name: str, aggregate: DataFrame, keys: l
 def _run_snapshots(spark: SparkSession, name: str, aggregate: DataFrame, rank) -> DataFrame:
     out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
     publish.start_snapshots(aggregate, rank, out, checkpoint).awaitTermination()
-    return _published(spark, lambda: publish.read_latest_snapshot(spark, out), rank(aggregate.sparkSession.createDataFrame([], aggregate.schema)).schema)
+    empty = rank(spark.createDataFrame([], aggregate.schema))
+    return _published(spark, lambda: publish.read_latest_snapshot(spark, out), empty.schema)
 
 
 def _as_double_score(df: DataFrame) -> DataFrame:
@@ -367,17 +371,20 @@ def _as_double_score(df: DataFrame) -> DataFrame:
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running event count per user over the click stream."""
-    return _run_changelog(spark, "stream_user_activity", running.running_user_activity(_clicks_stream(spark, data_dir)), ["username"])
+    aggregate = running.running_user_activity(_clicks_stream(spark, data_dir))
+    return _run_changelog(spark, "stream_user_activity", aggregate, ["username"])
 
 
 def stream_video_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct viewers per video over the click stream."""
-    return _run_changelog(spark, "stream_video_viewers", running.running_video_viewers(_clicks_stream(spark, data_dir)), ["page_url"])
+    aggregate = running.running_video_viewers(_clicks_stream(spark, data_dir))
+    return _run_changelog(spark, "stream_video_viewers", aggregate, ["page_url"])
 
 
 def stream_browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct (user, agent) pairs per engine over the click stream."""
-    return _run_changelog(spark, "stream_browser_usage", running.running_browser_usage(_clicks_stream(spark, data_dir)), ["engine"])
+    aggregate = running.running_browser_usage(_clicks_stream(spark, data_dir))
+    return _run_changelog(spark, "stream_browser_usage", aggregate, ["engine"])
 
 
 def stream_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +399,8 @@ def stream_top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(counts: DataFrame) -> DataFrame:
         return reports.top_n_with_ties(counts, "event_count", 10).select("username", "event_count", "rank")
 
-    return _run_snapshots(spark, "stream_top_active_users", running.running_user_activity(_clicks_stream(spark, data_dir)), rank)
+    aggregate = running.running_user_activity(_clicks_stream(spark, data_dir))
+    return _run_snapshots(spark, "stream_top_active_users", aggregate, rank)
 
 
 def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +409,8 @@ def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(viewers: DataFrame) -> DataFrame:
         return reports.top_n_with_ties(viewers, "viewer_count", 10).select("page_url", "viewer_count", "rank")
 
-    return _run_snapshots(spark, "stream_top_videos", running.running_video_viewers(_clicks_stream(spark, data_dir)), rank)
+    aggregate = running.running_video_viewers(_clicks_stream(spark, data_dir))
+    return _run_snapshots(spark, "stream_top_videos", aggregate, rank)
 
 
 def stream_most_used_browser(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +419,8 @@ def stream_most_used_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(usage: DataFrame) -> DataFrame:
         return ranking.top_one(usage, "engine", "pair_count").select("engine", "pair_count")
 
-    return _run_snapshots(spark, "stream_most_used_browser", running.running_browser_usage(_clicks_stream(spark, data_dir)), rank)
+    aggregate = running.running_browser_usage(_clicks_stream(spark, data_dir))
+    return _run_snapshots(spark, "stream_most_used_browser", aggregate, rank)
 
 
 def stream_most_used_language(spark: SparkSession, data_dir: str) -> DataFrame:

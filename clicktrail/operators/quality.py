@@ -53,7 +53,8 @@ def export_quality_summary(lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_tsv_lines(lines: DataFrame) -> DataFrame:
     """``line_id, source_file, line, field_count`` for lines without exactly eleven fields."""
-    counted = lines.select("line_id", "source_file", "line", field_count(F.col("line")).cast("int").alias("field_count"))
+    count = field_count(F.col("line")).cast("int").alias("field_count")
+    counted = lines.select("line_id", "source_file", "line", count)
     return counted.where(F.col("field_count") != len(FIELDS))
 
 

@@ -32,7 +32,8 @@ GOOD_TSV = (
 
 
 def lines_df(spark, lines):
-    return spark.createDataFrame([(i, f"f{i % 2}", line) for i, line in enumerate(lines)], "line_id long, source_file string, line string")
+    rows = [(i, f"f{i % 2}", line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_id long, source_file string, line string")
 
 
 def test_documented_record_converts_to_documented_line(spark, tmp_dir):

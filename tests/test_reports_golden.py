@@ -50,7 +50,8 @@ def test_language_scores_on_golden(spark):
 
 @pytest.mark.parametrize(
     "agent, engine",
-    list(zip(UA, ["WebKit", "WebKit", "Gecko", "Trident", "Presto", "Blink", "None", "None"])) + [("", "None"), (None, "None")],
+    list(zip(UA, ["WebKit", "WebKit", "Gecko", "Trident", "Presto", "Blink", "None", "None"]))
+    + [("", "None"), (None, "None")],
 )
 def test_engine_labels(spark, agent, engine):
     df = clicks(spark, [click(user_agent=agent)])
