@@ -230,3 +230,36 @@ def test_report_read_back_when_files_are_split(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == [(i + 1, f"user{i:05d}-->1") for i in range(3000)]
+
+
+def test_json_lines_read_from_a_path(spark, tmp_dir):
+    path = f"{tmp_dir}/export.jsonl"
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up export: a good line, a blank line, a broken one, and CRLF endings.
+        f.write(GOOD_LINE + "\r\n\r\n{bad\r\n" + GOOD_LINE.replace("ann", "b\\u00e9a") + "\n")
+    rows = export.read_clickstream_json(spark, path, on_bad="drop").orderBy("username").collect()
+    assert [r.username for r in rows] == ["ann", "béa"]
+    dst = f"{tmp_dir}/tsv"
+    convert.convert_json_to_tsv(spark, path, dst, on_bad="drop")
+    assert sorted(r.value.split("\t")[2] for r in spark.read.text(dst).collect()) == ["ann", "béa"]
+
+
+def test_export_to_reports_keeps_the_converted_text(spark, tmp_dir):
+    lines = lines_df(spark, [GOOD_LINE, GOOD_LINE.replace("ann", "bob"), GOOD_LINE, "null"]).select("line")
+    out = f"{tmp_dir}/run"
+    paths = convert.export_to_reports(spark, lines, out)
+    assert spark.read.text(f"{out}/converted").count() == 3
+    assert sorted(paths) == sorted(reports.REPORTS)
+    got = {
+        name: [r.line for r in read_report(spark, path).orderBy("line_no").collect()] for name, path in paths.items()
+    }
+    assert got == {
+        "active_users": ["ann-->2", "bob-->1"],
+        "top_videos": ["/lecture/1-->2"],
+        "browser": ["None"],
+        "language": ["en"],
+    }
+    with pytest.raises(AnalysisException):
+        convert.export_to_reports(spark, lines, out)
+    convert.export_to_reports(spark, lines, out, mode="overwrite")
+    assert spark.read.text(f"{out}/converted").count() == 3
