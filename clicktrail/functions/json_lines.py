@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.functions.times import epoch_seconds
+from clicktrail.functions.times import epoch_seconds, epoch_seconds_sql
 from clicktrail.schema import FIELDS, RAW
 
 # Outcomes of judging a line. Blank lines are neither good nor bad.
@@ -117,8 +117,6 @@ def _quoted(name: str) -> str:
 
 def judged_export_sql(source: str) -> str:
     """SQL giving every column of ``source`` plus ``outcome``, the eleven fields as text and ``seconds``."""
-    from clicktrail.functions.times import epoch_seconds_sql
-
     fields = ", ".join("json_extract_string(object_line, '$.%s') AS %s" % (_quoted(n), _quoted(n)) for n in FIELDS)
     seconds = epoch_seconds_sql('"timestamp"')
     return f"""
