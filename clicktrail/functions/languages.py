@@ -75,12 +75,6 @@ def parsed_entries(header: Column) -> Column:
     return F.filter(typed, lambda e: (e["lang"] != "") & e["q"].between(0, 1))
 
 
-def entry_weight(entry: Column) -> Column:
-    """Exact weight of one entry as a decimal, or null when it is not valid."""
-    weight = weight_value(entry_weight_text(entry))
-    return F.when((weight >= 0) & (weight <= 1), weight)
-
-
 def preferences_sql(source: str, columns: str) -> str:
     """SQL giving ``columns, entry_no, lang, q`` (exact decimal) for each surviving entry.
 

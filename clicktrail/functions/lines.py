@@ -43,11 +43,6 @@ def field_at(fields: Column, position: int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(NULL_TEXT))
 
 
-def fields_by_name(fields: Column) -> list[Column]:
-    """The eleven fields of a split line as named text columns."""
-    return [field_at(fields, i).alias(name) for i, name in enumerate(FIELDS)]
-
-
 def clean_value_sql(value: str) -> str:
     """SQL for :func:`clean_value`."""
     return f"coalesce(translate({value}, chr(9) || chr(13) || chr(10), '   '), '{NULL_TEXT}')"
