@@ -51,8 +51,14 @@ PARSE_OPTIONS = {
 
 
 def is_blank(line: Column) -> Column:
-    """True for an empty line or one of white space only (null counts as blank)."""
-    return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
+    """True for an empty line or one of white space only (null counts as blank).
+
+    Only a line that starts with white space is scanned; others are decided by
+    their first character.
+    """
+    first = F.substring(line, 1, 1)
+    maybe_blank = (first == "") | first.rlike(r"^\s$")
+    return F.coalesce(F.when(maybe_blank, line.rlike(r"^\s*$")).otherwise(F.lit(False)), F.lit(True))
 
 
 def json_body(line: Column) -> Column:
@@ -80,14 +86,17 @@ def is_valid_json(line: Column) -> Column:
 
 
 def is_object(line: Column, record: Column) -> Column:
-    """True when the line holds one JSON object."""
-    body = json_body(line)
-    return (
-        record.isNotNull()
-        & record.getField(CORRUPT_COLUMN).isNull()
-        & F.startswith(body, F.lit("{"))
-        & F.endswith(body, F.lit("}"))
+    """True when the line holds one JSON object.
+
+    The parser read an object; the line must also end where it ends, so text
+    after the object makes the line invalid. A line ending in ``}`` is decided
+    without copying it.
+    """
+    read = record.isNotNull() & record.getField(CORRUPT_COLUMN).isNull()
+    ends_well = F.when(F.endswith(line, F.lit("}")), F.lit(True)).otherwise(
+        F.endswith(json_body(line), F.lit("}"))
     )
+    return read & ends_well
 
 
 def judge(line: Column, record: Column, check_time: bool = True) -> Column:

@@ -19,8 +19,14 @@ NULL_TEXT = "null"
 
 
 def clean_value(value: Column) -> Column:
-    """``value`` with each tab, CR and LF replaced by one space; null as ``null``."""
-    return F.coalesce(F.translate(value, "\t\r\n", "   "), F.lit(NULL_TEXT))
+    """``value`` with each tab, CR and LF replaced by one space; null as ``null``.
+
+    Values without those characters, nearly all of them, are found by a byte
+    search and passed through unchanged.
+    """
+    special = value.contains("\t") | value.contains("\r") | value.contains("\n")
+    cleaned = F.when(special, F.translate(value, "\t\r\n", "   ")).otherwise(value)
+    return F.coalesce(cleaned, F.lit(NULL_TEXT))
 
 
 def join_fields(values: Sequence[Column]) -> Column:
