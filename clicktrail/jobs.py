@@ -25,7 +25,8 @@ from clicktrail.operators import aggregates, approx, quality, ranking, transform
 from clicktrail.plans import convert, reports
 from clicktrail.session import work_path
 from clicktrail.sources import export, tsv
-from clicktrail.sources.reports import read_report, write_report as write_report_folder
+from clicktrail.sources.reports import read_report, read_reports
+from clicktrail.sources.reports import write_report as write_report_folder
 from clicktrail.streaming import export_lines as stream_lines
 from clicktrail.streaming import publish, running
 from clicktrail.streaming.sources import click_stream, export_line_stream
@@ -255,14 +256,8 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    parts = [
-        read_report(spark, paths[name]).select(F.lit(name).alias("report"), "line_no", "line")
-        for name in reports.REPORTS
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    """The report folders, which are named for their reports, read back together."""
+    return read_reports(spark, [paths[name] for name in reports.REPORTS])
 
 
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
