@@ -142,3 +142,14 @@ def test_stream_upsert_replaces_replayed_lines(spark, data_root, tmp_dir, export
     got = spark_rows(stream_lines.read_clicks_table(spark, table))
     want = duck_rows(duck(f"{data_root}/odd"), convert.LOAD_CLICKS_TABLE_SQL)
     assert got == want, diff(got, want)
+
+
+def test_streams_run_on_the_rocksdb_state_store(spark, data_root):
+    conf = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(conf, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        got = spark_rows(jobs.stream_video_viewers(spark, f"{data_root}/odd"))
+    finally:
+        spark.conf.unset(conf)
+    want = duck_rows(duck(f"{data_root}/odd"), aggregates.VIDEO_VIEWERS_SQL)
+    assert got == want, diff(got, want)
