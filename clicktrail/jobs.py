@@ -38,14 +38,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log: one row per exported event, eleven text fields."""
     return read_table(spark, data_dir, "click_log")
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received JSON Lines export, one row per line."""
     return read_table(spark, data_dir, "export_lines")
 
 
 def converted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tab-separated lines from an earlier converter, one row per line."""
     return read_table(spark, data_dir, "converted_lines")
 
 
@@ -76,39 +79,48 @@ def most_used_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event count per user over the whole click log."""
     return aggregates.user_activity(click_log(spark, data_dir))
 
 
 def user_video_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video player actions per user and video page."""
     return aggregates.user_video_actions(click_log(spark, data_dir))
 
 
 def video_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct viewers of every video page."""
     return aggregates.video_viewers(click_log(spark, data_dir))
 
 
 def distinct_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct (user, full user agent) pair."""
     return aggregates.distinct_user_agents(click_log(spark, data_dir))
 
 
 def user_browser_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct (user, agent) pair with the engine its agent names."""
     return aggregates.user_browser_engines(click_log(spark, data_dir))
 
 
 def browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, agent) pairs per engine."""
     return aggregates.browser_usage(click_log(spark, data_dir))
 
 
 def distinct_user_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct (user, raw Accept-Language header) pair."""
     return aggregates.distinct_user_languages(click_log(spark, data_dir))
 
 
 def user_language_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed entries of every distinct (user, header) pair, weights as doubles."""
     prefs = aggregates.user_language_preferences(click_log(spark, data_dir))
     return prefs.withColumn("q", F.col("q").cast("double"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total preference weight per language over distinct (user, header) pairs."""
     return aggregates.language_scores(click_log(spark, data_dir))
 
 
@@ -116,10 +128,12 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Video player events, all fields unchanged."""
     return transforms.video_events(click_log(spark, data_dir))
 
 
 def with_browser_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with the engine its user agent names."""
     return transforms.with_browser_engine(click_log(spark, data_dir))
 
 
@@ -169,10 +183,12 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clickstream_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export scanned into the eleven text fields, malformed lines dropped."""
     return export.read_clickstream_json(spark, export_lines(spark, data_dir).select("line"), on_bad="drop")
 
 
 def read_clickstream_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converted lines read by position into typed events, bad lines dropped."""
     return tsv.read_clickstream_tsv(spark, converted_lines(spark, data_dir).select("line"), on_bad="drop")
 
 
@@ -240,18 +256,22 @@ def _single_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def active_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top active users report from converted lines, written and read back."""
     return _single_report(spark, data_dir, "active_users")
 
 
 def top_videos_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top videos report from converted lines, written and read back."""
     return _single_report(spark, data_dir, "top_videos")
 
 
 def browser_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most used engine report from converted lines, written and read back."""
     return _single_report(spark, data_dir, "browser")
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most preferred language report from converted lines, written and read back."""
     return _single_report(spark, data_dir, "language")
 
 
@@ -278,18 +298,22 @@ def export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad export line with the reason it was rejected."""
     return quality.quarantine_bad_json_lines(export_lines(spark, data_dir))
 
 
 def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converted lines without exactly eleven fields, with their field count."""
     return quality.quarantine_bad_tsv_lines(converted_lines(spark, data_dir))
 
 
 def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines by outcome."""
     return quality.export_quality_summary(export_lines(spark, data_dir))
 
 
 def converted_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per converted file: lines by number of fields."""
     return quality.converted_quality_summary(converted_lines(spark, data_dir))
 
 
@@ -297,18 +321,22 @@ def converted_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_video_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct viewers of every video page."""
     return approx.approx_video_viewers(click_log(spark, data_dir))
 
 
 def approx_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the ten videos with the most distinct viewers, by estimate."""
     return approx.approx_top_videos(click_log(spark, data_dir), n=10)
 
 
 def approx_browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct (user, agent) pairs per engine."""
     return approx.approx_browser_usage(click_log(spark, data_dir))
 
 
 def approx_top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users holding at least a thousandth of all events, with estimated counts."""
     return approx.approx_top_active_users(click_log(spark, data_dir), share=0.001)
 
 
