@@ -60,7 +60,9 @@ def approx_browser_usage(clicks: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
-def approx_top_active_users(clicks: DataFrame, share: float = 0.001, buckets: int = 64) -> DataFrame:
+def approx_top_active_users(
+    clicks: DataFrame, share: float = 0.001, buckets: int = 64, tracked_items: int = TRACKED_ITEMS
+) -> DataFrame:
     """``username, event_estimate``: users holding at least ``share`` of all rows.
 
     Every user at or above ``share`` is returned and none below 0.9 of it; the
@@ -69,7 +71,9 @@ def approx_top_active_users(clicks: DataFrame, share: float = 0.001, buckets: in
 
     Users are spread over ``buckets`` by a hash of the name and sketched per
     bucket, so the sketches are merged by many tasks rather than one; a
-    bucket's error is bounded by its own row count, hence by the total.
+    bucket's error is bounded by its own row count, hence by the total. The
+    sketch's error is about 3.5 / ``tracked_items`` of the rows it saw, which
+    must stay well under 0.05 ``share``.
     """
     cut = 0.95 * share
     # No more than 1 / cut users can pass the cut.
@@ -78,7 +82,7 @@ def approx_top_active_users(clicks: DataFrame, share: float = 0.001, buckets: in
     per_bucket = clicks.select("username", bucket.alias("_bucket")).groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("username").isNull()).alias("_anonymous"),
-        F.expr(f"approx_top_k(username, {k}, {TRACKED_ITEMS})").alias("_top"),
+        F.expr(f"approx_top_k(username, {k}, {tracked_items})").alias("_top"),
     )
     # One row per bucket: the total row count is a bounded window.
     everywhere = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

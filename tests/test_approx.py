@@ -56,3 +56,25 @@ def test_heavy_users_include_the_anonymous_user(spark):
     got = {r.username: r.event_estimate for r in approx.approx_top_active_users(clicks(spark, rows)).collect()}
     assert got == {None: 50.0}
     assert approx.approx_top_active_users(clicks(spark, rows).where(F.lit(False))).count() == 0
+
+
+def test_heavy_users_when_the_sketch_overflows(spark):
+    # Made-up table: 20 heavy users with 1.5% to 7% of the rows each, and 200,000
+    # light users, far more than the 8,192 items the sketch tracks.
+    heavy = spark.range(20).select(
+        F.concat(F.lit("heavy"), F.col("id").cast("string")).alias("username"),
+        ((F.col("id") + 3) * 2500).alias("n"),
+    )
+    heavy_rows = heavy.select("username", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_"))
+    light_rows = spark.range(200_000).select(F.concat(F.lit("light"), F.col("id").cast("string")).alias("username"))
+    df = heavy_rows.select("username").unionByName(light_rows).repartition(8)
+    total = df.count()
+    exact = {r.username: r.event_count for r in aggregates.user_activity(df).collect()}
+    share = 0.02
+    got = {
+        r.username: r.event_estimate
+        for r in approx.approx_top_active_users(df, share=share, buckets=1, tracked_items=8192).collect()
+    }
+    assert all(u in got for u, n in exact.items() if n >= share * total)
+    assert all(exact[u] >= 0.9 * share * total for u in got)
+    assert all(abs(got[u] - exact[u]) <= 0.1 * share * total for u in got)
