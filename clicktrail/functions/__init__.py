@@ -1,0 +1 @@
+"""Column expressions: engine labels, Accept-Language parsing, times, text lines, JSON lines."""

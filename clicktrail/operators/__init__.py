@@ -1,0 +1 @@
+"""DataFrame operators: row-level transforms, aggregates, ranking, approximations, input quality."""

@@ -1,0 +1 @@
+"""Structured Streaming: file sources, running aggregates, exactly-once publishing, conversion."""
