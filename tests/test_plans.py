@@ -99,3 +99,9 @@ def test_distinct_estimates_shuffle_sketches(click_log):
     text = plan_text(approx.approx_video_viewers(click_log))
     assert "hll_sketch_agg" in text
     assert "hashpartitioning(page_url" in text
+
+
+@pytest.mark.parametrize("name", ["quarantine_bad_json_lines", "export_quality_summary", "read_clickstream_json"])
+def test_export_lines_are_parsed_once(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert text.count("from_json") == 1, text
