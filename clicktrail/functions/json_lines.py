@@ -1,17 +1,18 @@
 """Judging and reading one JSON Lines export line.
 
 Each non-blank line must be exactly one JSON object. A line is parsed once
-with ``from_json`` under the fixed eleven-field text schema plus a corrupt
-record column, with the lenient parser options turned off:
+with ``from_json`` under the fixed eleven-field text schema (inside a wrapper
+that also catches text after the object), with the lenient parser options
+turned off:
 
 * a JSON string field is taken as is;
 * any other non-null JSON value is taken as its JSON text, keys in the order
   written;
 * null or absent fields are null; other names are ignored.
 
-Lines ``from_json`` cannot read as an object are few; only for those the
-strict variant parser (``try_parse_json``) tells text that is not JSON at all
-from JSON that is not an object.
+Lines that do not read as an object are few; only for those a second parse,
+with the value read as text, tells text that is not JSON at all from JSON that
+is not an object.
 """
 
 from __future__ import annotations
@@ -34,15 +35,22 @@ REJECTION_REASONS = (NOT_JSON, NOT_OBJECT, BAD_TIMESTAMP)
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\n\r"
 
-CORRUPT_COLUMN = "_corrupt_record"
+# Each line is parsed inside a wrapper array, [<line>, {"<END_KEY>": 0}]. The
+# line is exactly one JSON value only if the array has two elements and the
+# second is the end marker: text after the value either breaks the parse, adds
+# elements, or closes the array before the marker.
+END_KEY = "clicktrail_end_of_line"
+_END_MARKER = '{"' + END_KEY + '":0}'
 
-# The eleven text fields plus the column where unreadable lines land.
-RECORD = T.StructType(list(RAW.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+# Element schema: the eleven text fields, plus the end marker's one field.
+WRAPPED = T.ArrayType(T.StructType(list(RAW.fields) + [T.StructField(END_KEY, T.IntegerType(), True)]))
 
-# Parser options: keep unreadable lines, and accept only standard JSON.
+# The same wrapper with every element read as JSON text, whatever its kind.
+ANY_VALUE = T.ArrayType(T.StringType())
+
+# Parser options: accept only standard JSON.
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -66,48 +74,49 @@ def json_body(line: Column) -> Column:
     return F.btrim(line, F.lit(_JSON_SPACE))
 
 
+def _wrapped(line: Column) -> Column:
+    return F.concat(F.lit("["), line, F.lit("," + _END_MARKER + "]"))
+
+
+def _complete(parsed: Column) -> Column:
+    """True when the wrapper read back as exactly [value, end marker]."""
+    return F.coalesce(F.size(parsed) == 2, F.lit(False))
+
+
 def parse_record(line: Column) -> Column:
-    """The line read as a record of the eleven fields and ``_corrupt_record``."""
-    return F.from_json(line, RECORD, PARSE_OPTIONS)
+    """The line parsed inside the wrapper array (see ``END_KEY``)."""
+    return F.from_json(_wrapped(line), WRAPPED, PARSE_OPTIONS)
 
 
-def is_valid_json(line: Column) -> Column:
-    """True when the whole line is one JSON value (checked strictly)."""
-    body = json_body(line)
-    # The variant parser stops after the first complete value, so also require
-    # the text to end where a value of that kind ends.
-    last = F.substring(body, -1, 1)
-    complete = (
-        F.when(F.startswith(body, F.lit("{")), last == "}")
-        .when(F.startswith(body, F.lit("[")), last == "]")
-        .otherwise(last.rlike(r'["0-9el]'))
-    )
-    return complete & F.try_parse_json(body).isNotNull()
+def record_of(parsed: Column) -> Column:
+    """The line's own object from a wrapped parse."""
+    return F.get(parsed, 0)
 
 
-def is_object(line: Column, record: Column) -> Column:
-    """True when the line holds one JSON object.
+def is_valid_json(line: Column) -> Column:
+    """True when the whole line is one JSON value of any kind."""
+    parsed = F.from_json(_wrapped(line), ANY_VALUE, PARSE_OPTIONS)
+    # Everything after the first element must be exactly the end marker.
+    rest = F.slice(parsed, 2, 2)
+    return F.coalesce(rest == F.array(F.lit(_END_MARKER)), F.lit(False))
 
-    The parser read an object; the line must also end where it ends, so text
-    after the object makes the line invalid. A line ending in ``}`` is decided
-    without copying it.
-    """
-    read = record.isNotNull() & record.getField(CORRUPT_COLUMN).isNull()
-    ends_well = F.when(F.endswith(line, F.lit("}")), F.lit(True)).otherwise(
-        F.endswith(json_body(line), F.lit("}"))
-    )
-    return read & ends_well
+
+def is_object(line: Column, parsed: Column) -> Column:
+    """True when the line is exactly one JSON object (given its wrapped parse)."""
+    ends = F.coalesce(F.get(parsed, 1).getField(END_KEY) == 0, F.lit(False))
+    return _complete(parsed) & ends & record_of(parsed).isNotNull()
 
 
-def judge(line: Column, record: Column, check_time: bool = True) -> Column:
-    """Outcome of a line given its parsed record: one of the module constants.
+def judge(line: Column, parsed: Column, check_time: bool = True) -> Column:
+    """Outcome of a line given its wrapped parse: one of the module constants.
 
     Without ``check_time`` an object line is good whatever its timestamp.
     """
-    obj = is_object(line, record)
+    obj = is_object(line, parsed)
     outcome = F.when(is_blank(line), F.lit(BLANK))
     if check_time:
-        outcome = outcome.when(obj & epoch_seconds(record.getField("timestamp")).isNull(), F.lit(BAD_TIMESTAMP))
+        timestamp = record_of(parsed).getField("timestamp")
+        outcome = outcome.when(obj & epoch_seconds(timestamp).isNull(), F.lit(BAD_TIMESTAMP))
     return (
         outcome.when(obj, F.lit(GOOD))
         .when(is_valid_json(line), F.lit(NOT_OBJECT))
@@ -115,8 +124,9 @@ def judge(line: Column, record: Column, check_time: bool = True) -> Column:
     )
 
 
-def raw_fields(record: Column) -> list[Column]:
-    """The eleven fields of a parsed record as named text columns."""
+def raw_fields(parsed: Column) -> list[Column]:
+    """The eleven fields of a wrapped parse as named text columns."""
+    record = record_of(parsed)
     return [record.getField(name).alias(name) for name in FIELDS]
 
 

@@ -51,6 +51,10 @@ def test_documented_record_converts_to_documented_line(spark, tmp_dir):
         ("   \t", "blank"),
         ("{bad", "not_json"),
         ('{"key": "a"} trailing', "not_json"),
+        ('{"key": "a", "timestamp": "1"} }', "not_json"),
+        ('{"key": "a", "timestamp": "1"}{"b": 2}', "not_json"),
+        ('{"key": "a", "timestamp": "1"},"clicktrail": 0', "not_json"),
+        ('{"key": {"a": [1, {"b": "}"}]}, "timestamp": "1"}', "good"),
         ("{'key': 'a', 'timestamp': '1'}", "not_json"),
         ("null", "not_object"),
         ("12", "not_object"),
