@@ -32,9 +32,6 @@ NOT_OBJECT = "not_object"
 BAD_TIMESTAMP = "bad_timestamp"
 REJECTION_REASONS = (NOT_JSON, NOT_OBJECT, BAD_TIMESTAMP)
 
-# JSON's insignificant white space.
-_JSON_SPACE = " \t\n\r"
-
 # Each line is parsed inside a wrapper array, [<line>, {"<END_KEY>": 0}]. The
 # line is exactly one JSON value only if the array has two elements and the
 # second is the end marker: text after the value either breaks the parse, adds
@@ -69,11 +66,6 @@ def is_blank(line: Column) -> Column:
     return F.coalesce(F.when(maybe_blank, line.rlike(r"^\s*$")).otherwise(F.lit(False)), F.lit(True))
 
 
-def json_body(line: Column) -> Column:
-    """The line without surrounding JSON white space."""
-    return F.btrim(line, F.lit(_JSON_SPACE))
-
-
 def _wrapped(line: Column) -> Column:
     return F.concat(F.lit("["), line, F.lit("," + _END_MARKER + "]"))
 
