@@ -30,16 +30,20 @@ SIMILARITY = 0.8
 TOKENS = 128
 # Expected common tokens that a split draws for two sets at the similarity bound.
 BRANCHING = 2.0
-SMALL_BUCKET = 500
+SMALL_BUCKET = 1000
 # Estimated similarities (their error is about 0.035) from which sets are put together for the exact comparison.
 CANDIDATE = 0.65
-# A set this close to its bucket's leader needs no further split: whatever is linked to it reaches LEADER_LINK.
-SETTLED, LEADER_LINK = 0.85, 0.5
+# A set this close to its bucket's leader needs no further split: whatever is linked to it is at most 0.2 farther
+# from the leader, and so reaches LEADER_LINK even where both similarities are underestimated.
+SETTLED, LEADER_LINK = 0.7, 0.4
+# Members among which a large bucket's leader is chosen, about.
+LEADER_SAMPLE = 16
 # Sets, and shingles, compared exactly in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _DRAW = np.random.default_rng(11)
+_PLACES = np.arange(TOKENS, dtype=np.uint64) << np.uint64(16)
 _MULTIPLIERS = _DRAW.integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -72,45 +76,66 @@ def shingles_of(text: bytes | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed(rolled))
 
 
-def tokens_of(shingles: np.ndarray) -> np.ndarray:
-    """16 bits of the shingle with the smallest hash under each of the hash functions."""
+def least_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash of a shingle under each of the hash functions."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[start : start + 4096, None] * _MULTIPLIERS).min(axis=0))
-    return mixed(least).astype(np.uint16)
+    return mixed(least + _PLACES)
+
+
+def entered(tokens: np.ndarray, path: int | np.ndarray) -> list[np.ndarray]:
+    """The buckets that each set (a row of tokens) enters from bucket ``path``: one for every own token that the bucket draws."""
+    drawn = mixed(tokens * _MIX + mixed(np.asarray(path, np.uint64).reshape(-1, 1)))
+    chosen = drawn < np.uint64(BRANCHING / SIMILARITY / TOKENS * 2.0**64)
+    return [row[own].view(np.int64) for row, own in zip(mixed(drawn + np.uint64(1)), chosen, strict=True)]
 
 
 def set_id(shingles: bytes) -> int:
     return xxhash.xxh3_64_intdigest(shingles) - (1 << 63)
 
 
-def _sketches(texts: pa.Array) -> pa.Array:
-    hashes, sets, sizes, tokens = WordHashes(), [], [], []
-    for text in texts.cast(pa.binary()):
-        shingles = shingles_of(text.as_py(), hashes)
-        sets.append(set_id(shingles.tobytes()) if len(shingles) else None)
-        sizes.append(len(shingles))
-        tokens.append(tokens_of(shingles).tobytes() if len(shingles) else None)
-    return pa.StructArray.from_arrays([pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(tokens, pa.binary())], ["set", "size", "tokens"])
+def _sketches(runs: int) -> Callable[[pa.Array], pa.Array]:
+    """For each text: its set, the set's size and tokens (16 bits each), and the first buckets of every run."""
+
+    def sketches(texts: pa.Array) -> pa.Array:
+        hashes, rows = WordHashes(), []
+        for text in texts.cast(pa.binary()):
+            shingles = shingles_of(text.as_py(), hashes)
+            if not len(shingles):
+                rows.append(None)
+                continue
+            # Whole hashes here: in a large corpus, 16 bits would bring unrelated sets together.
+            least = least_hashes(shingles)
+            paths = np.concatenate([entered(least[None, :], run)[0] for run in range(runs)])
+            rows.append({"set": set_id(shingles.tobytes()), "size": len(shingles), "tokens": least.astype(np.uint16).tobytes(), "paths": paths})
+        fields = [("set", pa.int64()), ("size", pa.int64()), ("tokens", pa.binary()), ("paths", pa.list_(pa.int64()))]
+        return pa.array(rows, pa.struct(fields))
 
+    return sketches
 
-def _rows(column: pa.Array) -> np.ndarray:
+
+def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
 
 def _drawn(paths: pa.Array, tokens: pa.Array) -> pa.Array:
-    """The buckets that each set enters from bucket ``path``: one for every own token that the bucket draws."""
     out: list[np.ndarray] = []
-    limit = np.uint64(BRANCHING / SIMILARITY / TOKENS * 2.0**64)
-    places = np.arange(TOKENS, dtype=np.uint64) << np.uint64(16)
     for start in range(0, len(paths), 2000):
-        own = _rows(tokens.slice(start, 2000)).astype(np.uint64) + places
-        seed = mixed(paths.slice(start, 2000).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-        below = mixed(own * _MIX + seed[:, None])
-        out += [row[chosen].view(np.int64) for row, chosen in zip(mixed(below + np.uint64(1)), below < limit, strict=True)]
+        own = _rows(tokens.slice(start, 2000)).astype(np.uint64) + _PLACES
+        out += entered(own, paths.slice(start, 2000).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
     return pa.array(out, pa.list_(pa.int64()))
 
 
+def _most_typical(members: pa.Array) -> pa.Array:
+    """Of each list of sets, the one that is most similar to the others."""
+    out = []
+    for sample in members.to_pylist():
+        tokens = np.frombuffer(b"".join(s["tokens"] for s in sample), np.uint16).reshape(-1, TOKENS)
+        out.append(sample[int((tokens[:, None] == tokens).mean(axis=2).sum(axis=1).argmax())])
+    return pa.array(out, pa.struct([("set", pa.int64()), ("tokens", pa.binary())]))
+
+
 def _estimated(tokens: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array((_rows(tokens) == _rows(others)).mean(axis=1), pa.float64())
 
@@ -168,26 +193,27 @@ def runs_for(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - survives))
 
 
-def candidate_edges(sets: DataFrame, recall: float) -> DataFrame:
+def candidate_edges(sets: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) that connect all sets whose estimated similarity makes them candidates."""
     drawn, estimated = F.arrow_udf(_drawn, "array<bigint>"), F.arrow_udf(_estimated, "double")
-    runs = [
-        sets.select("set", F.explode(drawn(F.lit(run).cast("long"), F.col("tokens"))).alias("path"))
-        for run in range(runs_for(recall))
-    ]
-    members, small, edges = materialize(reduce(DataFrame.union, runs), "buckets"), [], []
+    typical = F.arrow_udf(_most_typical, "struct<set:bigint,tokens:binary>")
+    members, small, edges = sets.select("set", F.explode("paths").alias("path")), [], []
     while True:
-        sizes = members.groupBy("path").agg(F.count("set").alias("n"), F.min("set").alias("leader")).where("n > 1")
+        sizes = members.groupBy("path").agg(F.count("set").alias("n")).where("n > 1")
         known = materialize(members.join(sizes, "path"), "buckets")
         small.append(known.where(F.col("n") <= SMALL_BUCKET).select("path", "set"))
         large = known.where(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             break
-        leaders = large.where("set = leader").select("path", "set").distinct().join(sets, "set").select("path", F.col("tokens").alias("leading"))
+        compared_with = F.pmod(F.xxhash64("set", "path"), F.col("n")) < LEADER_SAMPLE
+        sampled = large.where(compared_with).join(sets.select("set", "tokens"), "set")
+        leaders = sampled.groupBy("path").agg(typical(F.collect_list(F.struct("set", "tokens"))).alias("leader"))
+        # A bucket whose sample happens to be empty is split without a leader.
+        similarity = F.when(F.col("leader").isNull(), 0.0).otherwise(estimated("tokens", F.coalesce("leader.tokens", "tokens")))
         compared = materialize(
-            large.join(sets, "set").join(leaders, "path")
-            .select("path", "set", "leader", "tokens", estimated("tokens", "leading").alias("similarity"))
-            .where("set <> leader"), "buckets",
+            large.join(sets.select("set", "tokens"), "set").join(leaders, "path", "left")
+            .select("path", "set", "tokens", F.col("leader.set").alias("leader"), similarity.alias("similarity"))
+            .where("NOT set <=> leader"), "buckets",
         )
         edges.append(compared.where(F.col("similarity") >= LEADER_LINK).select(F.col("leader").alias("a"), F.col("set").alias("b")))
         rest = compared.where(F.col("similarity") < SETTLED)
@@ -246,7 +272,7 @@ def exact_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFram
         found = [shingles_of(t.as_py(), hashes).tobytes() for t in texts.cast(pa.binary())]
         return pa.array([f if set_id(f) == s else None for f, s in zip(found, own.to_pylist(), strict=True)], pa.binary())
 
-    grouped = groups.select(F.col("node").alias("set"), "component").join(sets.drop("tokens"), "set")
+    grouped = groups.select(F.col("node").alias("set"), "component").join(sets.drop("tokens", "paths"), "set")
     cuts = grouped.groupBy("component").agg(
         F.ceil(F.greatest(F.count("set") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("cuts")
     )
@@ -277,14 +303,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", reca
     An empty table gives an empty result.
     """
     docs = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    sketched = docs.select("key", F.arrow_udf(_sketches, "struct<set:bigint,size:bigint,tokens:binary>")("text").alias("_s"))
+    sketch = F.arrow_udf(_sketches(runs_for(recall)), "struct<set:bigint,size:bigint,tokens:binary,paths:array<bigint>>")
+    sketched = docs.select("key", sketch("text").alias("_s"))
     stored = materialize(sketched.select("key", "_s.*"), "sketches")
     sets = materialize(
         stored.where("set IS NOT NULL").groupBy("set").agg(
-            F.count("key").alias("copies"), F.min("key").alias("first_key"), F.first("size").alias("size"), F.first("tokens").alias("tokens")
+            F.count("key").alias("copies"), F.min("key").alias("first_key"), 
+            *(F.first(c).alias(c) for c in ("size", "tokens", "paths")),
         ), "sets",
     )
-    groups = connected_components(candidate_edges(sets, recall))
+    groups = connected_components(candidate_edges(sets))
     links = materialize(exact_links(docs, sets, groups), "links")
     classes = connected_components(links.where("parent <> set").select(F.col("set").alias("a"), F.col("parent").alias("b")))
     counted = links.groupBy("set").agg(F.sum("links").alias("links"))
