@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 KEPT = 128
 # Texts handled at once inside a task.
 SLICE = 256
-PIECES = re.compile(rb"[^ ]{1,4} *| +")
+PIECES = re.compile(rb"[^ ]{1,8} *| +")
 
 
 def phrases(text: bytes) -> set[int]:
     """Checksums of the phrases of an LZ78 parse: each is the shortest run of pieces not seen before.
 
-    The symbols are pieces of at most four bytes that start with their word. A
+    The symbols are pieces of at most eight bytes that start with their word. A
     phrase is known by its running checksum, which the next piece extends.
     """
     seen: set[int] = set()
@@ -37,8 +37,11 @@ def phrases(text: bytes) -> set[int]:
 def fingerprint(text: str | None) -> str:
     """The smallest hashes of the text's phrases, in order, 8 hex digits each; empty for an empty text."""
     found = phrases((text or "").encode())
-    hashes = np.fromiter(found, np.uint64, len(found)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)
-    return np.unique(hashes.astype(np.uint32))[:KEPT].astype(">u4").tobytes().hex()
+    # An odd factor maps different checksums to different hashes.
+    hashes = np.fromiter(found, np.uint32, len(found)) * np.uint32(0x9E3779B1)
+    if len(hashes) > KEPT:
+        hashes = np.partition(hashes, KEPT)[:KEPT]
+    return np.sort(hashes).astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
