@@ -24,6 +24,8 @@ WEIGHT_TYPE = "decimal(38,18)"
 _LANG_PATTERN = r"^([a-z]{1,8})(?:[-;]|$)"
 _WEIGHT_PATTERN = r";q=([^;]*)"
 _PLAIN_DECIMAL = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Judged on the text: a decimal of limited scale would round 1.0000000000000000001 to 1.
+_ABOVE_ONE = r"^0*([2-9]|1[0-9]|1\.0*[1-9])"
 
 
 def normalized_header(header: Column) -> Column:
@@ -47,11 +49,9 @@ def entry_weight_text(entry: Column) -> Column:
 
 
 def weight_value(text: Column) -> Column:
-    """Exact decimal of a weight text, or null unless it is a plain decimal number.
-
-    The range 0 to 1 is checked by the caller on the result.
+    """Exact decimal of a weight text, or null unless it is a plain decimal number of at most 1.
     """
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(WEIGHT_TYPE))
+    return F.when(text.rlike(_PLAIN_DECIMAL) & ~text.rlike(_ABOVE_ONE), text.try_cast(WEIGHT_TYPE))
 
 
 def parsed_entries(header: Column) -> Column:

@@ -17,13 +17,12 @@ Tables:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators import aggregates, approx, quality, ranking, transforms
 from clicktrail.plans import convert, reports
-from clicktrail.session import work_path
+from clicktrail.session import is_file, materialize, path_exists, work_path
 from clicktrail.sources import export, tsv
 from clicktrail.sources.reports import read_report, read_reports
 from clicktrail.sources.reports import write_report as write_report_folder
@@ -298,13 +297,16 @@ def export_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bad export line with the reason it was rejected."""
-    return quality.quarantine_bad_json_lines(export_lines(spark, data_dir))
+    """Every bad export line with its reason, written to a table of its own; the good lines are converted."""
+    lines = export_lines(spark, data_dir)
+    quarantined = materialize(quality.quarantine_bad_json_lines(lines), "quarantined_json")
+    convert.convert_json_to_tsv(spark, lines, work_path(spark, "converted"), on_bad="drop")
+    return quarantined
 
 
 def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converted lines without exactly eleven fields, with their field count."""
-    return quality.quarantine_bad_tsv_lines(converted_lines(spark, data_dir))
+    """Converted lines without exactly eleven fields, with their field count, written to a table of their own."""
+    return materialize(quality.quarantine_bad_tsv_lines(converted_lines(spark, data_dir)), "quarantined_tsv")
 
 
 def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,41 +353,37 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
     file-name filter; a table stored as a folder of parts is streamed as is.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if is_file(spark, path):
         return data_dir, f"{name}.parquet"
     return path, None
 
 
 def _clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = _stream_source(spark, data_dir, "click_log")
-    return click_stream(spark, folder, glob, max_files_per_trigger=1)
+    return click_stream(spark, folder, glob)
 
 
 def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = _stream_source(spark, data_dir, "export_lines")
-    return export_line_stream(spark, folder, glob, max_files_per_trigger=1)
+    return export_line_stream(spark, folder, glob)
 
 
-def _published(spark: SparkSession, read, schema) -> DataFrame:
-    """What a stream published, or no rows when it never published a batch."""
-    try:
-        return read()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _published(spark: SparkSession, out: str, read, schema) -> DataFrame:
+    """What a stream published in ``out``, or no rows when it never published a batch."""
+    return read() if path_exists(spark, out) else spark.createDataFrame([], schema)
 
 
 def _run_changelog(spark: SparkSession, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
     out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
     publish.start_changelog(aggregate, out, checkpoint).awaitTermination()
-    return _published(spark, lambda: publish.read_changelog(spark, out, keys), aggregate.schema)
+    return _published(spark, out, lambda: publish.read_changelog(spark, out, keys), aggregate.schema)
 
 
 def _run_snapshots(spark: SparkSession, name: str, aggregate: DataFrame, rank) -> DataFrame:
     out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
     publish.start_snapshots(aggregate, rank, out, checkpoint).awaitTermination()
     empty = rank(spark.createDataFrame([], aggregate.schema))
-    return _published(spark, lambda: publish.read_latest_snapshot(spark, out), empty.schema)
+    return _published(spark, out, lambda: publish.read_latest_snapshot(spark, out), empty.schema)
 
 
 def _as_double_score(df: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ HLL_LG_K = 14
 # Items tracked by the frequent-items sketch; its error is about 3.5 / 2^17 of
 # the row count at this size, well under the 0.005% the heavy-user cut needs.
 TRACKED_ITEMS = 100000
+# 3.5 / 0.05: below this the sketch's error exceeds the margin around the cut.
+LEAST_TRACKED_PER_SHARE = 70
 
 
 def distinct_estimate(*columns: str, lg_k: int = HLL_LG_K) -> Column:
@@ -73,8 +75,10 @@ def approx_top_active_users(
     bucket, so the sketches are merged by many tasks rather than one; a
     bucket's error is bounded by its own row count, hence by the total. The
     sketch's error is about 3.5 / ``tracked_items`` of the rows it saw, which
-    must stay well under 0.05 ``share``.
+    must stay under 0.05 ``share``: a smaller sketch is refused.
     """
+    if tracked_items * share < LEAST_TRACKED_PER_SHARE:
+        raise ValueError(f"share {share} needs at least {int(LEAST_TRACKED_PER_SHARE / share) + 1} tracked items")
     cut = 0.95 * share
     # No more than 1 / cut users can pass the cut.
     k = int(1.0 / cut) + 1

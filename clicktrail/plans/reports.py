@@ -22,6 +22,7 @@ from clicktrail.functions.lines import NULL_TEXT
 from clicktrail.operators.aggregates import browser_usage, language_score_sums, user_activity, video_viewers
 from clicktrail.operators.ranking import ranking_order, top_n_with_ties, top_one
 from clicktrail.schema import VIDEO_EVENT_KEY
+from clicktrail.session import path_exists
 from clicktrail.sources.reports import write_report
 
 # Names of the four reports, also the folder names of a multi-report run.
@@ -88,11 +89,14 @@ def write_reports(clicks: DataFrame, out_dir: str, n: int = 10, mode: str = "err
     ``clicks`` should already be materialized (see ``session.materialize``) so
     that the input is read and validated once for all four. The four writes are
     independent Spark jobs and are submitted together. Each folder is committed
-    on its own; with ``mode="overwrite"`` a rerun after a stop rewrites every
+    on its own, and none is written if one exists already; with ``mode="overwrite"`` a rerun after a stop rewrites every
     folder, so no partial report remains.
     """
     tables = report_tables(clicks, n)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    taken = [path for path in paths.values() if path_exists(clicks.sparkSession, path)]
+    if taken and mode in ("error", "errorifexists"):
+        raise FileExistsError(f"nothing was written, these exist already: {', '.join(taken)}")
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = [pool.submit(write_report, lines, paths[name], mode) for name, lines in tables.items()]
         for future in futures:

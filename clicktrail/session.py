@@ -36,6 +36,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/clicktrail-work/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in whichever store it names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(jvm_path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder of parts."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(jvm_path).isFile()
+
+
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and continue from the copy.
 
