@@ -88,7 +88,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     docs = materialize(counted, "sizes")
     mixed = mixing.mix_sources(docs, cycled_schedules(docs))
-    return mixed.withColumn("position", F.try_element_at("positions", F.lit(1))).orderBy(F.col("position").asc_nulls_last())
+    return mixed.withColumn("position", F.try_element_at("positions", F.lit(1))).orderBy(
+        F.col("position").asc_nulls_last(), "doc_id"
+    )
 
 
 def cycled_schedules(docs: DataFrame) -> DataFrame:
