@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import aggregates, approx, quality, ranking, transforms
+from clicktrail.operators import aggregates, approx, quality, ranking, retention, transforms
 from clicktrail.plans import convert, reports
 from clicktrail.session import is_file, materialize, path_exists, work_path
 from clicktrail.sources import export, tsv
@@ -59,6 +59,18 @@ def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_active_users(click_log(spark, data_dir), n=10)
 
 
+def top_active_users_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking for several lengths of the list: none, 1, 3, 25 and 1000 ranks."""
+    lengths = F.explode(F.array(*(F.lit(n) for n in (0, 1, 3, 25, 1000)))).alias("n")
+    ranked = reports.top_active_users(click_log(spark, data_dir), n=1000)
+    return ranked.select(lengths, "*").where("rank <= n").select("n", "username", "event_count", "rank")
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners by the week they started in and the weeks they were active in."""
+    return retention.weekly_retention(click_log(spark, data_dir))
+
+
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos within the ten highest distinct viewer counts, with dense rank."""
     return reports.top_videos(click_log(spark, data_dir), n=10)
