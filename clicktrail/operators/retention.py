@@ -14,7 +14,7 @@ def weekly_retention(clicks: DataFrame) -> DataFrame:
     Weeks begin on Monday 00:00 UTC, whatever the session's time zone. Rows
     with a bad event time are dropped, and the null user is one learner.
     """
-    timed = with_event_time(clicks.select("username", "timestamp"))
+    timed = with_event_time(clicks.select("username", "timestamp"), on_bad="drop")
     day = F.floor(F.unix_seconds("timestamp") / 86400)
     # Day 0 was a Thursday.
     active = timed.select("username", F.floor((day + 3) / 7).alias("week")).distinct()
