@@ -116,14 +116,14 @@ def isotonic(positions: np.ndarray, counts: np.ndarray, positives: np.ndarray) -
 
 
 def train(labelled: DataFrame) -> QualityModel:
-    """Fit on all rows with ``text`` and ``label`` (0 or 1).
+    """Fit on all rows with ``statistics`` (see ``statistics_of``) and ``label`` (0 or 1).
 
-    The rows' statistics are computed once and kept; everything that reaches
+    The rows are computed once and kept; everything that reaches
     the driver is a sum of fixed size: the statistics' moments, the normal
     equations, and label counts in 1000 bins of the regression's output, from
     which the calibration is fitted. Without labelled rows every score is 0.5.
     """
-    whole = labelled.where("label IN (0, 1)").select(F.col("label").cast("double").alias("label"), statistics_of(F.col("text")).alias("statistics"))
+    whole = labelled.where("label IN (0, 1)").select(F.col("label").cast("double").alias("label"), "statistics")
     examples = materialize(whole, "quality")
     moments = examples.select(
         F.count("label").alias("n"),

@@ -28,9 +28,11 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, kept_out: Column) -> DataFrame:
-    """``key``, ``text`` and ``label`` of the labelled documents that training may see."""
+    """``key``, ``label`` and the other columns of the labelled documents that training may see."""
     known = labels.where(F.col(label).isNotNull() & ~kept_out).select("doc_id", F.col(label).alias("label"))
-    return docs.join(known, "doc_id").select(F.col("doc_id").alias("key"), "text", "label")
+    return docs.join(known, "doc_id").select(
+        F.col("doc_id").alias("key"), "label", *(c for c in docs.columns if c != "doc_id")
+    )
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs, kept_out = table(spark, data_dir, "documents").select("doc_id", "text"), held_out(5, 0)
-    model = quality.train(labelled_documents(docs, table(spark, data_dir, "labels"), "quality", kept_out))
+    # Joined with the labels as statistics: the texts stay where they are.
+    judged = docs.select("doc_id", quality.statistics_of(F.col("text")).alias("statistics"))
+    model = quality.train(labelled_documents(judged, table(spark, data_dir, "labels"), "quality", kept_out))
     return quality.score_quality(docs, model).select("doc_id", kept_out.alias("held_out"), "score", "predicted")
 
 

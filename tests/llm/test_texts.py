@@ -146,6 +146,7 @@ def test_classifiers_on_held_out_documents(spark, data_root, query, label):
 @pytest.mark.parametrize("module, score", [(toxicity, toxicity.score_toxicity), (quality, quality.score_quality)])
 def test_classifiers_on_odd_rows(spark, module, score):
     labelled = odd_documents(spark).select(F.col("doc_id").alias("key"), "text", (F.col("doc_id") % 2).cast("int").alias("label"))
+    labelled = labelled.withColumn("statistics", quality.statistics_of(F.col("text")))
     for examples in (labelled, labelled.limit(0), labelled.where("label = 1")):
         rows = score(odd_documents(spark), module.train(examples)).collect()
         assert len(rows) == 10 and all(0 <= r["score"] <= 1 for r in rows)
