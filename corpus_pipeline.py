@@ -14,7 +14,8 @@ from clicktrail.session import work_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on all labelled ones, does not reject."""
     labels = queries.table(spark, sf_dir, "labels")
-    model = quality.train(queries.labelled_documents(docs, labels, "quality", F.lit(False)))
+    judged = docs.select("doc_id", quality.statistics_of(F.col("text")).alias("statistics"))
+    model = quality.train(queries.labelled_documents(judged, labels, "quality", F.lit(False)))
     whole = docs.select(F.struct("*").alias("document"), "text")
     return quality.score_quality(whole, model).where("predicted = 1").select("document.*")
 
