@@ -6,13 +6,13 @@ that also catches text after the object), with the lenient parser options
 turned off:
 
 * a JSON string field is taken as is;
-* any other non-null JSON value is taken as its JSON text, keys in the order
-  written;
+* any other non-null JSON value is taken as its JSON text, exactly as written;
 * null or absent fields are null; other names are ignored.
 
 Lines that do not read as an object are few; only for those a second parse,
 with the value read as text, tells text that is not JSON at all from JSON that
-is not an object.
+is not an object. The parser also respells fractions and nested values (1.50
+becomes 1.5), so lines that hold any are parsed again with those values quoted.
 """
 
 from __future__ import annotations
@@ -45,6 +45,15 @@ WRAPPED = T.ArrayType(T.StructType(list(RAW.fields) + [T.StructField(END_KEY, T.
 # The same wrapper with every element read as JSON text, whatever its kind.
 ANY_VALUE = T.ArrayType(T.StringType())
 
+# A field whose value is neither a string, null, a boolean nor a plain whole
+# number. The parser respells some of these and lets some broken ones pass. In a
+# string, the quote before the colon would follow a backslash.
+UNUSUAL = r'[^\\]"\s*+:\s*+(?!["\s]|(?:null|true|false|0|-?[1-9][0-9]*+)\s*+[,}])'
+
+# Pieces of a JSON line: strings with what separates them, single brackets,
+# white space and separators, and numbers or words.
+_PIECES = r'(?:"(?:[^"\\]++|\\.)*+"[\s,:]*+)++|[\[\]{}]|[\s,:]++|[^\s,:"\[\]{}]++'
+
 # Parser options: accept only standard JSON.
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -80,6 +89,31 @@ def parse_record(line: Column) -> Column:
     return F.from_json(_wrapped(line), WRAPPED, PARSE_OPTIONS)
 
 
+def _with_quoted_values(line: Column) -> Column:
+    """A valid object line in which every number, boolean, array and object it holds is a string of its text."""
+
+    def add(state: Column, piece: Column) -> Column:
+        depth = state["depth"]
+        after = depth + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
+        escaped = F.replace(F.regexp_replace(piece, r'(["\\])', r"\\$1"), F.lit("\t"), F.lit(r"\t"))
+        nested = F.concat(F.when(depth == 1, '"').otherwise(""), escaped, F.when(after == 1, '"').otherwise(""))
+        text = (
+            F.when(F.greatest(depth, after) > 1, nested)
+            .when(piece.rlike("^[-0-9tf]"), F.concat(F.lit('"'), piece, F.lit('"')))
+            .otherwise(piece)
+        )
+        return F.struct(after.alias("depth"), F.concat(state["text"], text).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(line, F.lit(_PIECES), F.lit(0)), start, add, lambda state: state["text"])
+
+
+def as_written(line: Column, parsed: Column) -> Column:
+    """The wrapped parse with every value spelt as in the line; null when a value turns out broken."""
+    exact = F.when(is_valid_json(line), parse_record(_with_quoted_values(line)))
+    return F.when(is_object(line, parsed) & line.rlike(UNUSUAL), exact).otherwise(parsed)
+
+
 def record_of(parsed: Column) -> Column:
     """The line's own object from a wrapped parse."""
     return F.get(parsed, 0)

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from clicktrail import jobs
-from clicktrail.operators import aggregates, approx, transforms
+from clicktrail.operators import aggregates, approx, quality, transforms
 from clicktrail.plans import convert, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -79,11 +79,23 @@ def test_single_winners_use_a_bounded_top_one(click_log):
     assert "TakeOrderedAndProject(limit=1" in plan_text(reports.most_used_language(click_log))
 
 
+def assert_parsed_once(text):
+    """One unconditional parse per line.
+
+    Three more stand in branches: a parse of the quoted values and a text-only
+    check for lines with unusual values, and a text-only check for lines that
+    are not objects.
+    """
+    assert text.count("array(struct(_record, from_json(ArrayType(StructType") == 1, text
+    assert text.count("THEN from_json(ArrayType(StructType") == 1, text
+    assert text.count("from_json(ArrayType(StructType") == 2, text
+    assert text.count("from_json(ArrayType(StringType") <= 2, text
+
+
 def test_conversion_is_map_only(export_lines):
     text = plan_text(convert.converted_lines(export_lines.select("line"), "drop"))
     assert "Exchange" not in text
-    assert text.count("from_json(ArrayType(StructType") == 1
-    assert text.count("from_json(ArrayType(StringType") <= 1
+    assert_parsed_once(text)
 
 
 def test_row_level_operators_do_not_shuffle(click_log):
@@ -102,10 +114,10 @@ def test_distinct_estimates_shuffle_sketches(click_log):
     assert "hashpartitioning(page_url" in text
 
 
-@pytest.mark.parametrize("name", ["quarantine_bad_json_lines", "export_quality_summary", "read_clickstream_json"])
+@pytest.mark.parametrize("name", ["export_quality_summary", "read_clickstream_json"])
 def test_export_lines_are_parsed_once(spark, data_root, name):
-    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
-    # One parse per line; the second, text-only parse runs only for lines that
-    # are not objects, inside the judging expression.
-    assert text.count("from_json(ArrayType(StructType") == 1, text
-    assert text.count("from_json(ArrayType(StringType") <= 1, text
+    assert_parsed_once(plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01")))
+
+
+def test_quarantined_lines_are_parsed_once(export_lines):
+    assert_parsed_once(plan_text(quality.quarantine_bad_json_lines(export_lines)))
