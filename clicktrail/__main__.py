@@ -1,10 +1,12 @@
-"""Run one job over a folder of click tables.
+"""Convert an export, report on converted text, or run one job over a folder of click tables.
 
-    spark-submit -m clicktrail JOB DATA_DIR [--output PATH] [--mode MODE]
+    python -m clicktrail convert EXPORT --output FOLDER [--on-bad fail]
+    python -m clicktrail report CONVERTED --output FOLDER [--n 25]
     python -m clicktrail JOB DATA_DIR [--output PATH] [--mode MODE]
 
-Without ``--output`` the first rows are shown; with it the result is written
-as Parquet. The session comes from ``spark-submit`` (or a local default), so
+``convert`` turns JSON Lines text into tab-separated text, and ``report`` writes
+the four text reports on such text. For every other job, the first rows are
+shown without ``--output``; with it the result is written as Parquet. The session comes from ``spark-submit`` (or a local default), so
 cluster settings such as ``spark.checkpoint.dir`` are taken from there.
 """
 
@@ -16,6 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from clicktrail import jobs
+from clicktrail.plans import convert
 
 
 def available_jobs() -> dict:
@@ -36,13 +39,26 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     choices = available_jobs()
     parser = argparse.ArgumentParser(prog="clicktrail", description="Run a clickstream job.")
-    parser.add_argument("job", choices=sorted(choices))
-    parser.add_argument("data_dir", help="folder with click_log.parquet, export_lines.parquet, converted_lines.parquet")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("job", choices=["convert", "report", *sorted(choices)])
+    parser.add_argument(
+        "source",
+        help="text to convert or report on, or a folder with click_log.parquet, export_lines.parquet, converted_lines.parquet",
+    )
+    parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --output")
+    parser.add_argument("--n", type=int, default=10, help="report: ranks kept in the lists of users and videos")
+    parser.add_argument("--on-bad", choices=["drop", "fail"], default="drop", help="convert: what to do with bad lines")
     args = parser.parse_args(argv)
+    if args.job in ("convert", "report") and not args.output:
+        parser.error(f"{args.job} needs --output")
     spark = SparkSession.builder.appName(f"clicktrail-{args.job}").getOrCreate()
-    result = choices[args.job](spark, args.data_dir)
+    if args.job == "convert":
+        convert.convert_json_to_tsv(spark, args.source, args.output, args.on_bad, args.mode)
+        return
+    if args.job == "report":
+        convert.all_reports(spark, args.source, args.output, args.n, args.mode)
+        return
+    result = choices[args.job](spark, args.source)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.ranking import file_order
+from clicktrail.session import materialize
 
 
 def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -31,17 +32,19 @@ def read_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     ``report`` is the folder's name. Each split of a file is read by one task,
     front to back, so a row's place within its split is its row id minus the
-    split's smallest row id. One small row per split (folder, file, start
+    split's smallest row id. How files are split and dealt to tasks can differ
+    between scans, so the lines are stored with their ids before they are used. One small row per split (folder, file, start
     offset, line count) gives each split's offset in file order within its
     folder; no sort of the lines and no single-task step over lines is needed.
     """
-    scanned = spark.read.text(paths).select(
+    lines = spark.read.text(paths).select(
         F.col("value").alias("line"),
         F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]*$", 1).alias("report"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row_id"),
     )
+    scanned = materialize(lines, "numbered_lines")
     splits = scanned.groupBy("report", "_file", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row_id").alias("_first_id")
     )

@@ -79,13 +79,34 @@ def test_line_outcomes(spark, line, outcome):
     assert judged.select("_outcome").first()[0] == outcome
 
 
-def test_non_string_values_keep_their_json_text(spark):
-    line = '{"key": "k", "value": {"b": 1, "a": [1, 2]}, "timestamp": 1362096000, "username": true}'
+@pytest.mark.parametrize(
+    "value",
+    [
+        '{"b": 1, "a": [1, 2]}',
+        '{"a": 1.50, "b":1e3}',
+        '{"a":"x\\\\", "b": "\\"}{\\u00e9", "c":[ {}\t, [ ] ] }',
+        "[]",
+        "1.50",
+        "-0",
+        "-1E+2",
+        "12345678901234567890.123456789012345678901",
+        "false",
+    ],
+)
+def test_non_string_values_keep_their_json_text(spark, value):
+    line = '{"key": "a \\": 1.50,", "value" : %s , "timestamp": 1362096000, "username": true, "page_url": null}' % value
     row = export.read_clickstream_json(spark, lines_df(spark, [line]).select("line")).first()
-    assert row["value"] == '{"b":1,"a":[1,2]}'
+    assert row["value"] == value
+    assert row["key"] == 'a ": 1.50,'
     assert row["timestamp"] == "1362096000"
     assert row["username"] == "true"
-    assert row["page_url"] is None
+    assert row["page_url"] is None and row["client"] is None
+
+
+@pytest.mark.parametrize("value", ["01.5", "1.5 2", "[tru]", "{a: 1}", "[1.5", "tru"])
+def test_broken_values_are_not_mended(spark, value):
+    judged = export.judged_lines(lines_df(spark, ['{"value": %s, "timestamp": 1}' % value]))
+    assert judged.select("_outcome").first()[0] == "not_json"
 
 
 def test_bad_lines_fail_or_drop(spark, tmp_dir):
@@ -236,6 +257,22 @@ def test_report_read_back_when_files_are_split(spark, tmp_dir):
     assert got == [(i + 1, f"user{i:05d}-->1") for i in range(3000)]
 
 
+def test_report_line_numbers_do_not_depend_on_how_files_are_packed(spark, tmp_dir):
+    rows = [click(username=f"user{i:05d}") for i in range(500)]
+    dst = f"{tmp_dir}/report"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_report(reports.report_lines(reports.top_active_users(clicks(spark, rows), n=1), "username", "event_count"), dst)
+        back = read_report(spark, dst)
+        # Every file is now a task of its own.
+        spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+        got = [(r.line_no, r.line) for r in back.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == [(i + 1, f"user{i:05d}-->1") for i in range(500)]
+
+
 def test_json_lines_read_from_a_path(spark, tmp_dir):
     path = f"{tmp_dir}/export.jsonl"
     with open(path, "w", encoding="utf-8") as f:
