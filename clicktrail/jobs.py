@@ -385,17 +385,14 @@ def _published(spark: SparkSession, out: str, read, schema) -> DataFrame:
     return read() if path_exists(spark, out) else spark.createDataFrame([], schema)
 
 
-def _run_changelog(spark: SparkSession, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+def _run_totals(spark: SparkSession, name: str, total: running.RunningTotal, rank=None) -> DataFrame:
+    """The totals of the whole stream, or with ``rank`` the ranking published after its last batch."""
     out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
-    publish.start_changelog(aggregate, out, checkpoint).awaitTermination()
-    return _published(spark, out, lambda: publish.read_changelog(spark, out, keys), aggregate.schema)
-
-
-def _run_snapshots(spark: SparkSession, name: str, aggregate: DataFrame, rank) -> DataFrame:
-    out, checkpoint = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
-    publish.start_snapshots(aggregate, rank, out, checkpoint).awaitTermination()
-    empty = rank(spark.createDataFrame([], aggregate.schema))
-    return _published(spark, out, lambda: publish.read_latest_snapshot(spark, out), empty.schema)
+    publish.start_totals(total, out, checkpoint, rank).awaitTermination()
+    none = total.added(spark.createDataFrame([], total.rows.schema))
+    if rank:
+        return _published(spark, out, lambda: publish.read_ranking(spark, out), rank(none).schema)
+    return _published(spark, out, lambda: publish.read_totals(spark, out), none.schema)
 
 
 def _as_double_score(df: DataFrame) -> DataFrame:
@@ -404,26 +401,23 @@ def _as_double_score(df: DataFrame) -> DataFrame:
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running event count per user over the click stream."""
-    aggregate = running.running_user_activity(_clicks_stream(spark, data_dir))
-    return _run_changelog(spark, "stream_user_activity", aggregate, ["username"])
+    return _run_totals(spark, "stream_user_activity", running.running_user_activity(_clicks_stream(spark, data_dir)))
 
 
 def stream_video_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct viewers per video over the click stream."""
-    aggregate = running.running_video_viewers(_clicks_stream(spark, data_dir))
-    return _run_changelog(spark, "stream_video_viewers", aggregate, ["page_url"])
+    return _run_totals(spark, "stream_video_viewers", running.running_video_viewers(_clicks_stream(spark, data_dir)))
 
 
 def stream_browser_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct (user, agent) pairs per engine over the click stream."""
-    aggregate = running.running_browser_usage(_clicks_stream(spark, data_dir))
-    return _run_changelog(spark, "stream_browser_usage", aggregate, ["engine"])
+    return _run_totals(spark, "stream_browser_usage", running.running_browser_usage(_clicks_stream(spark, data_dir)))
 
 
 def stream_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total preference weight per language over the click stream."""
     sums = running.running_language_score_sums(_clicks_stream(spark, data_dir))
-    return _as_double_score(_run_changelog(spark, "stream_language_scores", sums, ["lang"]))
+    return _as_double_score(_run_totals(spark, "stream_language_scores", sums))
 
 
 def stream_top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,8 +426,7 @@ def stream_top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(counts: DataFrame) -> DataFrame:
         return reports.top_n_with_ties(counts, "event_count", 10).select("username", "event_count", "rank")
 
-    aggregate = running.running_user_activity(_clicks_stream(spark, data_dir))
-    return _run_snapshots(spark, "stream_top_active_users", aggregate, rank)
+    return _run_totals(spark, "stream_top_active_users", running.running_user_activity(_clicks_stream(spark, data_dir)), rank)
 
 
 def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,8 +435,7 @@ def stream_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(viewers: DataFrame) -> DataFrame:
         return reports.top_n_with_ties(viewers, "viewer_count", 10).select("page_url", "viewer_count", "rank")
 
-    aggregate = running.running_video_viewers(_clicks_stream(spark, data_dir))
-    return _run_snapshots(spark, "stream_top_videos", aggregate, rank)
+    return _run_totals(spark, "stream_top_videos", running.running_video_viewers(_clicks_stream(spark, data_dir)), rank)
 
 
 def stream_most_used_browser(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,8 +444,7 @@ def stream_most_used_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(usage: DataFrame) -> DataFrame:
         return ranking.top_one(usage, "engine", "pair_count").select("engine", "pair_count")
 
-    aggregate = running.running_browser_usage(_clicks_stream(spark, data_dir))
-    return _run_snapshots(spark, "stream_most_used_browser", aggregate, rank)
+    return _run_totals(spark, "stream_most_used_browser", running.running_browser_usage(_clicks_stream(spark, data_dir)), rank)
 
 
 def stream_most_used_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,8 +453,7 @@ def stream_most_used_language(spark: SparkSession, data_dir: str) -> DataFrame:
     def rank(sums: DataFrame) -> DataFrame:
         return _as_double_score(ranking.top_one(sums, "lang", "score").select("lang", "score"))
 
-    sums = running.running_language_score_sums(_clicks_stream(spark, data_dir))
-    return _run_snapshots(spark, "stream_most_used_language", sums, rank)
+    return _run_totals(spark, "stream_most_used_language", running.running_language_score_sums(_clicks_stream(spark, data_dir)), rank)
 
 
 def stream_convert_json_to_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

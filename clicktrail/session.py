@@ -42,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(jvm_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Every file and folder that a path with ``*`` matches, in whichever store it names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(jvm_path)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder of parts."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

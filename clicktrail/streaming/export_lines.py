@@ -16,7 +16,7 @@ from clicktrail.operators.quality import quarantine_bad_json_lines
 from clicktrail.plans.convert import converted_lines
 from clicktrail.schema import FIELDS
 from clicktrail.sources.export import typed_export
-from clicktrail.streaming.publish import BATCH_COLUMN
+from clicktrail.streaming.publish import BATCH_COLUMN, add_batch, read_state
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -64,27 +64,35 @@ def start_load_clicks(
 ) -> StreamingQuery:
     """Upsert good export lines into a typed clicks table keyed by ``line_id``.
 
-    Each batch is written to its own folder, replacing an earlier attempt of
-    the same batch; readers take, for every ``line_id``, the row of its latest
-    batch (see :func:`read_clicks_table`), so a line delivered again replaces
-    its row instead of adding one. :func:`compact_clicks_table` folds the
-    batches into one merged copy.
+    A line delivered again replaces its row instead of adding one, and a batch
+    replayed after a failure replaces its earlier attempt. Read the table with
+    :func:`read_clicks_table`; :func:`compact_clicks_table` writes a plain copy.
     """
     typed = typed_export(lines, on_bad, keep=("line_id", "source_file", "received_at"))
+    writer = typed.writeStream.foreachBatch(
+        lambda batch, batch_id: add_batch(batch, batch_id, table_dir, _upserted)
+    ).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
-    writer = typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+def _upserted(before: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """One row per ``line_id``, from its latest batch.
+
+    Only the changes are grouped; earlier rows are merely checked against
+    their ids.
+    """
+    values = ["source_file", "received_at", *FIELDS]
+    latest = changes.groupBy("line_id").agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    rows = latest.select("line_id", *[F.col(f"_row.{c}").alias(c) for c in values])
+    if before is None:
+        return rows
+    replaced = changes.select(F.col("line_id").alias("_replaced"))
+    return before.join(replaced, F.col("line_id").eqNullSafe(F.col("_replaced")), "left_anti").unionByName(rows)
 
 
 def read_clicks_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged clicks table: one row per ``line_id``, from its latest batch."""
-    rows = spark.read.parquet(table_dir)
-    values = ["source_file", "received_at", *FIELDS]
-    latest = rows.groupBy("line_id").agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-    return latest.select("line_id", *[F.col(f"_row.{c}").alias(c) for c in values])
+    return read_state(spark, table_dir, _upserted)
 
 
 def compact_clicks_table(spark: SparkSession, table_dir: str, dst: str, mode: str = "errorifexists") -> None:

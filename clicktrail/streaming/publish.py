@@ -1,91 +1,104 @@
-"""Publishing streaming results after every micro-batch, exactly once.
+"""Publishing what every micro-batch adds, exactly once.
 
-Micro-batches are written with ``foreachBatch`` into a folder named for the
-batch id, replacing whatever an earlier attempt of the same batch left there.
-Spark replays an unfinished batch with the same id and the same input, so a
-failure between writing and committing leaves the published result unchanged.
+Each batch writes its own folder, ``changes/batch_id=N``. Spark replays an
+unfinished batch with the same id and the same input, and the replay replaces
+that folder, so a failure between writing and committing changes nothing.
 
-Two layouts:
-
-* a changelog (update mode): each batch writes the keys it changed; the current
-  result is each key's row from its latest batch. Writing costs only the
-  changed keys.
-* snapshots (complete mode): each batch writes the whole, usually small,
-  result, such as a top-k list; the current result is the latest snapshot.
+After every ``MERGE_EVERY`` batches the state so far is also written as one
+table, ``merged/batch_id=N``. Readers take the newest finished merge and the
+changes after it, so a read never covers more than that many batches. Nothing is
+deleted: folders older than the newest merge are the operator's to expire. An
+output folder belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktrail.session import matching_paths
+from clicktrail.streaming.running import RunningTotal
+
 BATCH_COLUMN = "batch_id"
+MERGE_EVERY = 20
 
+# The state after some changes: from the state before them (None at the start) and the changes.
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
-def _batch_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
+def _write(rows: DataFrame, out_dir: str, part: str, batch_id: int) -> None:
+    # Readers know a finished folder by its marker, whatever the session's setting is.
+    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(f"{out_dir.rstrip('/')}/{part}/{BATCH_COLUMN}={batch_id}")
 
-def start_changelog(
-    aggregate: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's changed rows."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+def _finished(spark: SparkSession, out_dir: str, part: str) -> list[int]:
+    markers = matching_paths(spark, f"{out_dir.rstrip('/')}/{part}/{BATCH_COLUMN}=*/_SUCCESS")
+    return sorted(int(re.search(rf"{BATCH_COLUMN}=(\d+)/_SUCCESS$", path)[1]) for path in markers)
+
+
+def _read(spark: SparkSession, out_dir: str, part: str, batch_ids: list[int]) -> DataFrame:
+    folder = f"{out_dir.rstrip('/')}/{part}"
+    return spark.read.option("basePath", folder).parquet(*(f"{folder}/{BATCH_COLUMN}={i}" for i in batch_ids))
+
 
-    return _start(aggregate.writeStream.outputMode("update"), publish, checkpoint, available_now, processing_time)
+def add_batch(batch: DataFrame, batch_id: int, out_dir: str, merge: Merge) -> None:
+    """Write what a batch adds, and the merged state when it is due."""
+    spark = batch.sparkSession
+    _write(batch, out_dir, "changes", batch_id)
+    last = max((i for i in _finished(spark, out_dir, "merged") if i < batch_id), default=-1)
+    if batch_id - last >= MERGE_EVERY:
+        _write(read_state(spark, out_dir, merge, batch_id), out_dir, "merged", batch_id)
 
 
-def read_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of a changelog: each key's row from its latest batch."""
-    changes = spark.read.parquet(out_dir)
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+def read_state(spark: SparkSession, out_dir: str, merge: Merge, merging: int | None = None) -> DataFrame:
+    """The state after all published batches; ``merging`` is a batch whose own merged table is not to be read."""
+    merges = [i for i in _finished(spark, out_dir, "merged") if merging is None or i < merging]
+    before = _read(spark, out_dir, "merged", merges[-1:]).drop(BATCH_COLUMN) if merges else None
+    later = [i for i in _finished(spark, out_dir, "changes") if not merges or i > merges[-1]]
+    return merge(before, _read(spark, out_dir, "changes", later)) if later or before is None else before
 
 
-def start_snapshots(
-    aggregate: DataFrame,
-    rank: Callable[[DataFrame], DataFrame],
+def _summed(before: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Totals per key; the last column is the value and the others are the key."""
+    added = changes.drop(BATCH_COLUMN)
+    *keys, value = added.columns
+    rows = added if before is None else before.unionByName(added)
+    return rows.groupBy(*keys).agg(F.sum(value).cast(added.schema[value].dataType).alias(value))
+
+
+def start_totals(
+    total: RunningTotal,
     out_dir: str,
     checkpoint: str,
+    rank: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode and write ``rank(result)`` per batch."""
+    """Keep a running total in ``out_dir``; with ``rank``, publish ``rank(totals)`` after every batch as well."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The ranking may read the batch twice; keep it rather than recompute it.
-        batch.persist()
-        try:
-            rank(batch).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
-        finally:
-            batch.unpersist()
-
-    return _start(aggregate.writeStream.outputMode("complete"), publish, checkpoint, available_now, processing_time)
-
-
-def read_latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The snapshot of the latest published batch."""
-    snapshots = spark.read.parquet(out_dir)
-    latest = spark.read.parquet(out_dir).select(BATCH_COLUMN).agg(F.max(BATCH_COLUMN).alias("_latest"))
-    return snapshots.join(F.broadcast(latest), snapshots[BATCH_COLUMN] == latest["_latest"]).drop(
-        BATCH_COLUMN, "_latest"
-    )
+        add_batch(total.added(batch), batch_id, out_dir, _summed)
+        if rank:
+            _write(rank(read_totals(batch.sparkSession, out_dir)), out_dir, "ranking", batch_id)
 
-
-def _start(writer, publish, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = writer.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = total.rows.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The running total of every key."""
+    return read_state(spark, out_dir, _summed)
+
+
+def read_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ranking published after the latest batch."""
+    return _read(spark, out_dir, "ranking", _finished(spark, out_dir, "ranking")[-1:]).drop(BATCH_COLUMN)

@@ -55,19 +55,23 @@ def click_parts(spark, data_root, tmp_dir):
 
 
 @pytest.mark.parametrize(
-    "aggregate, keys, sql",
+    "total, merge_every, sql",
     [
-        (running.running_user_activity, ["username"], aggregates.USER_ACTIVITY_SQL),
-        (running.running_video_viewers, ["page_url"], aggregates.VIDEO_VIEWERS_SQL),
-        (running.running_browser_usage, ["engine"], aggregates.BROWSER_USAGE_SQL),
+        (running.running_user_activity, 2, aggregates.USER_ACTIVITY_SQL),
+        (running.running_video_viewers, 2, aggregates.VIDEO_VIEWERS_SQL),
+        (running.running_video_viewers, 20, aggregates.VIDEO_VIEWERS_SQL),
+        (running.running_browser_usage, 1, aggregates.BROWSER_USAGE_SQL),
     ],
 )
-def test_changelog_survives_stops_and_replays(spark, data_root, tmp_dir, click_parts, aggregate, keys, sql):
+def test_totals_survive_stops_replays_and_merges(
+    spark, data_root, tmp_dir, monkeypatch, click_parts, total, merge_every, sql
+):
+    monkeypatch.setattr(publish, "MERGE_EVERY", merge_every)
     landing, out, ck = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ck"
 
     def run():
         stream = click_stream(spark, landing, max_files_per_trigger=1)
-        publish.start_changelog(aggregate(stream), out, ck).awaitTermination()
+        publish.start_totals(total(stream), out, ck).awaitTermination()
 
     _feed(click_parts, landing, 2)
     run()
@@ -76,8 +80,9 @@ def test_changelog_survives_stops_and_replays(spark, data_root, tmp_dir, click_p
     run()
     _feed(click_parts, landing, 5)
     run()
-    assert len(glob.glob(f"{out}/batch_id=*")) >= 5
-    got = spark_rows(publish.read_changelog(spark, out, keys))
+    assert len(glob.glob(f"{out}/changes/batch_id=*")) == 5
+    assert len(glob.glob(f"{out}/merged/batch_id=*")) == 5 // merge_every
+    got = spark_rows(publish.read_totals(spark, out))
     want = duck_rows(duck(f"{data_root}/odd"), sql)
     assert got == want, diff(got, want)
 
@@ -87,13 +92,13 @@ def test_language_scores_stream(spark, data_root, tmp_dir, click_parts):
     for upto in (3, 5):
         _feed(click_parts, landing, upto)
         stream = click_stream(spark, landing, max_files_per_trigger=2)
-        publish.start_changelog(running.running_language_score_sums(stream), out, ck).awaitTermination()
-    got = spark_rows(jobs._as_double_score(publish.read_changelog(spark, out, ["lang"])))
+        publish.start_totals(running.running_language_score_sums(stream), out, ck).awaitTermination()
+    got = spark_rows(jobs._as_double_score(publish.read_totals(spark, out)))
     want = duck_rows(duck(f"{data_root}/odd"), aggregates.LANGUAGE_SCORES_SQL)
     assert got == want, diff(got, want)
 
 
-def test_top_list_snapshots(spark, data_root, tmp_dir, click_parts):
+def test_top_list_is_published_after_every_batch(spark, data_root, tmp_dir, click_parts):
     landing, out, ck = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ck"
 
     def rank(viewers):
@@ -102,10 +107,10 @@ def test_top_list_snapshots(spark, data_root, tmp_dir, click_parts):
     for upto in (1, 3, 5):
         _feed(click_parts, landing, upto)
         stream = click_stream(spark, landing, max_files_per_trigger=1)
-        publish.start_snapshots(running.running_video_viewers(stream), rank, out, ck).awaitTermination()
+        publish.start_totals(running.running_video_viewers(stream), out, ck, rank).awaitTermination()
         if upto == 3:
             _undo_last_commit(ck)
-    got = spark_rows(publish.read_latest_snapshot(spark, out))
+    got = spark_rows(publish.read_ranking(spark, out))
     want = duck_rows(duck(f"{data_root}/odd"), reports.TOP_VIDEOS_SQL)
     assert got == want, diff(got, want)
 
@@ -128,7 +133,9 @@ def test_stream_conversion_is_exactly_once(spark, data_root, tmp_dir, export_par
     assert got == want, diff(got, want)
 
 
-def test_stream_upsert_replaces_replayed_lines(spark, data_root, tmp_dir, export_parts):
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_stream_upsert_replaces_replayed_lines(spark, data_root, tmp_dir, monkeypatch, export_parts, merge_every):
+    monkeypatch.setattr(publish, "MERGE_EVERY", merge_every)
     landing, table, ck = f"{tmp_dir}/landing", f"{tmp_dir}/table", f"{tmp_dir}/ck"
     for upto in (1, 3, 4):
         _feed(export_parts, landing, upto)
@@ -153,3 +160,14 @@ def test_streams_run_on_the_rocksdb_state_store(spark, data_root):
         spark.conf.unset(conf)
     want = duck_rows(duck(f"{data_root}/odd"), aggregates.VIDEO_VIEWERS_SQL)
     assert got == want, diff(got, want)
+
+
+def test_repeated_pairs_are_combined_before_the_shuffle(spark, data_root, tmp_dir):
+    stream = click_stream(spark, f"{data_root}/odd", "click_log.parquet")
+    pairs = running.running_video_viewers(stream).rows
+    query = pairs.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{tmp_dir}/ck")
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    below = plan[plan.index("Exchange hashpartitioning"):]
+    assert "partial_min" in below, plan
