@@ -14,7 +14,7 @@ GRAM_LENGTHS = range(3, 8)
 BUCKETS = 1 << 20
 # Labelled rows used for training, about; and n-grams kept, at most.
 TRAINING_ROWS = 20_000
-FEATURES = 20_000
+FEATURES = 5_000
 LEAST_ROWS_WITH_GRAM = 3
 # N-grams less than e times as frequent with one label as with the other say little.
 LEAST_RATIO = 1.0
