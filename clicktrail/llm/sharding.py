@@ -43,16 +43,19 @@ def shard_of(key: Column, shards: int) -> Column:
     return jumped(F.xxhash64(key))
 
 
-def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
+def assign_shards(df: DataFrame, key: str, shards: int, order: str | None = None) -> DataFrame:
     """Add ``shard``, ``slot`` (gapless from 0 inside the shard) and ``grown_shard``.
 
     ``grown_shard`` is the row's shard once one more is appended: it differs
     from ``shard`` only for rows that move into the new shard. Rows with equal
     keys share a shard, and so do all rows with a null key. An empty table
     gives an empty result; existing columns of these names are replaced.
+
+    Slots follow the key's hash or, if given, the whole numbers in the column
+    ``order``, such as each row's position in the training order.
     """
     placed = df.drop("slot").withColumns({
         "shard": shard_of(F.col(key), shards),
         "grown_shard": shard_of(F.col(key), shards + 1),
     })
-    return with_running_total(placed, F.col("shard"), key, F.lit(1), "slot")
+    return with_running_total(placed, F.col("shard"), key, F.lit(1), "slot", order)

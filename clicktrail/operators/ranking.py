@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.aggregates import LANGUAGE_SCORE_SUMS_SQL, USER_ACTIVITY_SQL
-from clicktrail.session import work_path
+from clicktrail.session import materialize
 
 def ranking_order(key: str, metric: str) -> list[Column]:
     """Metric descending, then key ascending by code point with null last."""
@@ -46,10 +46,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     its row index within its file plus the rows of all earlier files; the
     per-file row counts are one small row per file.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "numbered")
-    df.orderBy(*order).write.parquet(path)
-    stored = spark.read.parquet(path)
+    return number_stored_rows(materialize(df.orderBy(*order), "numbered"), name)
+
+
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is what a reader of files returned, with no step after it."""
+    plan = df._jdf.queryExecution().analyzed()
+    return plan.children().isEmpty() and not plan.metadataOutput().isEmpty()
+
+
+def number_stored_rows(stored: DataFrame, name: str = "position") -> DataFrame:
+    """Add ``name``: positions 1, 2, ... in the order in which a write left the rows in its Parquet part files."""
     columns = stored.columns
     located = stored.select(
         "*",

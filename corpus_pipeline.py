@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import benchmark_search, mixing, near_duplicates, quality, queries, sharding
-from clicktrail.session import work_path
+from clicktrail.operators import ranking
+from clicktrail.session import materialize, work_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,10 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard and their slot in it."""
-    return sharding.assign_shards(docs, "doc_id", queries.SHARDS)
+    """Documents with their shard and their slot in it; the slots of a shard follow the order of ``docs``."""
+    stored = docs if ranking.is_stored(docs) else materialize(docs, "ordered")
+    numbered = ranking.number_stored_rows(stored, "_place")
+    return sharding.assign_shards(numbered, "doc_id", queries.SHARDS, "_place").drop("_place")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -8,6 +8,7 @@ from collections import Counter
 import corpus_pipeline
 import pytest
 from documents import no_documents, odd_documents, prose
+from pyspark.sql import functions as F
 
 from clicktrail.llm import near_duplicates, repeated_passages
 from clicktrail.llm.components import connected_components
@@ -116,3 +117,16 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root):
             docs = stage(spark, docs, f"{data_root}/sf0.001")
             assert docs.columns == no_documents(spark).columns
         assert corpus_pipeline.STAGES[-1][1](spark, docs, f"{data_root}/sf0.001").count() <= 16
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_slots_follow_the_training_order(spark, tmp_dir, stored):
+    docs = spark.range(4000).select((F.col("id") % 3000).alias("doc_id"), F.col("id").alias("place"))
+    docs = docs.repartition(5).orderBy("place")
+    if stored:
+        docs.write.parquet(f"{tmp_dir}/docs")
+        docs = spark.read.parquet(f"{tmp_dir}/docs")
+    result = dict(corpus_pipeline.STAGES)["sharding"](spark, docs, "")
+    assert result.columns == ["doc_id", "place", "shard", "grown_shard", "slot"]
+    rows = sorted((r["shard"], r["slot"], r["place"]) for r in result.collect())
+    assert len(rows) == 4000 and rows == sorted(rows, key=lambda r: (r[0], r[2]))

@@ -51,6 +51,17 @@ def test_shards_of_odd_rows(spark):
         sharding.shard_of(F.lit(1), 0)
 
 
+def test_slots_follow_a_given_order(spark):
+    df = spark.range(5000).select(F.col("id").alias("key"), F.when(F.col("id") > 0, 9000 - F.col("id")).alias("place"))
+    shards = defaultdict(list)
+    for row in sharding.assign_shards(df, "key", 3, "place").collect():
+        shards[row["shard"]].append((row["slot"], -1 if row["place"] is None else row["place"]))
+    assert len(shards) == 3 and sum(map(len, shards.values())) == 5000
+    for rows in shards.values():
+        slots, places = zip(*sorted(rows), strict=True)
+        assert list(slots) == list(range(len(rows))) and list(places) == sorted(places)
+
+
 def test_running_total_covers_each_group_once(spark):
     df = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"), (F.col("id") % 7).alias("v"))
     groups = defaultdict(list)
