@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from zlib import crc32
 
@@ -15,19 +14,18 @@ from pyspark.sql import functions as F
 KEPT = 128
 # Texts handled at once inside a task.
 SLICE = 256
-PIECES = re.compile(rb"[^ ]{1,8} *| +")
+BYTES = [bytes([value]) for value in range(256)]
 
 
 def phrases(text: bytes) -> set[int]:
-    """Checksums of the phrases of an LZ78 parse: each is the shortest run of pieces not seen before.
+    """Checksums of the phrases of an LZ78 parse: each is the shortest run of bytes not seen before.
 
-    The symbols are pieces of at most eight bytes that start with their word. A
-    phrase is known by its running checksum, which the next piece extends.
+    A phrase is known by its running checksum, which the next byte extends.
     """
     seen: set[int] = set()
     phrase = 0
-    for piece in PIECES.findall(text):
-        phrase = crc32(piece, phrase)
+    for byte in map(BYTES.__getitem__, text):
+        phrase = crc32(byte, phrase)
         if phrase not in seen:
             seen.add(phrase)
             phrase = 0
@@ -45,12 +43,15 @@ def fingerprint(text: str | None) -> str:
 
 
 def likeness(a: str, b: str) -> float:
-    """Estimated share of common phrases: how many of the smallest hashes of both sets are in both."""
+    """Estimated share of common phrases: among all hashes up to the bound below which both sets are fully known."""
     first, second = (np.frombuffer(bytes.fromhex(x), ">u4") for x in (a, b))
     if not len(first) or not len(second):
         return float(len(first) == len(second))
-    union = np.union1d(first, second)[:KEPT]
-    return float(np.isin(np.intersect1d(first, second, assume_unique=True), union).sum() / len(union))
+    # A fingerprint with fewer hashes than it may keep has all of them.
+    bound = min((x[-1] for x in (first, second) if len(x) == KEPT), default=np.uint32(0xFFFFFFFF))
+    first, second = first[first <= bound], second[second <= bound]
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return common / (len(first) + len(second) - common)
 
 
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:

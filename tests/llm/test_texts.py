@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import re
+from zlib import crc32
 
 import pytest
 from documents import no_documents, odd_documents, prose
@@ -125,7 +126,27 @@ def test_fingerprints_tell_edited_from_other_texts(spark):
             assert row["edited"] > 0.35 and row["edited"] > row["other"] + 0.15
     assert phrase_fingerprints.likeness("", phrase_fingerprints.fingerprint("a")) == 0.0
     few = [phrase_fingerprints.phrases(t.encode()) for t in ("a b a b c", "a b a b d")]
-    assert len(few[0] & few[1]) == 3 and len(few[0]) == 3 + 1 - (len(few[0]) == 3)
+    # "a", " ", "b", " a" and " b" are in both, " c" and " d" in one.
+    assert len(few[0] & few[1]) == 5 and len(few[0]) == len(few[1]) == 6
+
+
+def test_phrases_grow_by_single_bytes():
+    for text in (prose(1, 400).encode(), ("één" * 50).encode(), bytes(range(256)) * 3, b"a" * 500, b""):
+        seen, start = set(), 0
+        for end in range(1, len(text) + 1):
+            if text[start:end] not in seen:
+                seen.add(text[start:end])
+                start = end
+        assert phrase_fingerprints.phrases(text) == set(map(crc32, seen))
+
+
+def test_one_inserted_character_keeps_texts_without_blanks_alike():
+    for seed in range(10):
+        # Made-up strings of Chinese characters, some far more common than others.
+        draw = random.Random(seed)
+        text, other = ("".join(chr(0x4E00 + int(draw.paretovariate(0.6)) % 3000) for _ in range(600)) for _ in range(2))
+        whole, edited, unrelated = map(phrase_fingerprints.fingerprint, (text, text[:200] + "x" + text[200:], other))
+        assert phrase_fingerprints.likeness(whole, edited) > max(0.6, phrase_fingerprints.likeness(whole, unrelated) + 0.2)
 
 
 def accuracy(rows, labels):
