@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm import benchmark_search, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding, token_counts, toxicity
+from clicktrail.llm import benchmark_search, license_scan, mixing, near_duplicates, quality, repeated_passages, secret_scan, sharding, token_counts, toxicity
 from clicktrail.session import materialize
 
 SHARDS = 8
@@ -144,3 +144,8 @@ def document_remainders(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    return license_scan.license_digests(license_scan.find_licenses(table(spark, data_dir, "documents")), "doc_id")
