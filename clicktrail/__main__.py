@@ -2,12 +2,16 @@
 
     python -m clicktrail convert EXPORT --output FOLDER [--on-bad fail]
     python -m clicktrail report CONVERTED --output FOLDER [--n 25]
+    python -m clicktrail export-reports EXPORT --output FOLDER [--n 25] [--on-bad fail]
     python -m clicktrail JOB DATA_DIR [--output PATH] [--mode MODE]
 
 ``convert`` turns JSON Lines text into tab-separated text, and ``report`` writes
-the four text reports on such text. For every other job, the first rows are
-shown without ``--output``; with it the result is written as Parquet. The session comes from ``spark-submit`` (or a local default), so
-cluster settings such as ``spark.checkpoint.dir`` are taken from there.
+the four text reports on such text. ``export-reports`` does both: the text is
+kept in ``FOLDER/converted`` and the reports are in ``FOLDER/reports``. Existing
+folders are refused unless ``--mode overwrite`` is given. For every other job, the first rows are
+shown without ``--output``; with it the result is written as Parquet. The
+session comes from ``spark-submit`` (or a local default), so cluster settings
+such as ``spark.checkpoint.dir`` are taken from there.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from pyspark.sql import SparkSession
 from clicktrail import jobs
 from clicktrail.plans import convert
 
+# Commands on text files, which write folders of text.
+FILE_COMMANDS = ("convert", "report", "export-reports")
+
 
 def available_jobs() -> dict:
     """Public jobs of :mod:`clicktrail.jobs`: functions of (spark, data_dir)."""
@@ -39,17 +46,17 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     choices = available_jobs()
     parser = argparse.ArgumentParser(prog="clicktrail", description="Run a clickstream job.")
-    parser.add_argument("job", choices=["convert", "report", *sorted(choices)])
+    parser.add_argument("job", choices=[*FILE_COMMANDS, *sorted(choices)])
     parser.add_argument(
         "source",
         help="text to convert or report on, or a folder with click_log.parquet, export_lines.parquet, converted_lines.parquet",
     )
     parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --output")
-    parser.add_argument("--n", type=int, default=10, help="report: ranks kept in the lists of users and videos")
-    parser.add_argument("--on-bad", choices=["drop", "fail"], default="drop", help="convert: what to do with bad lines")
+    parser.add_argument("--n", type=int, default=10, help="ranks kept in the lists of users and videos")
+    parser.add_argument("--on-bad", choices=["drop", "fail"], default="drop", help="what conversion does with bad lines")
     args = parser.parse_args(argv)
-    if args.job in ("convert", "report") and not args.output:
+    if args.job in FILE_COMMANDS and not args.output:
         parser.error(f"{args.job} needs --output")
     spark = SparkSession.builder.appName(f"clicktrail-{args.job}").getOrCreate()
     if args.job == "convert":
@@ -58,6 +65,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "report":
         convert.all_reports(spark, args.source, args.output, args.n, args.mode)
         return
+    if args.job == "export-reports":
+        convert.export_to_reports(spark, args.source, args.output, args.n, args.on_bad, args.mode)
+        return
     result = choices[args.job](spark, args.source)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)

@@ -156,6 +156,13 @@ def raw_fields(parsed: Column) -> list[Column]:
     return [record.getField(name).alias(name) for name in FIELDS]
 
 
+def number_field(text: Column, name: str) -> Column:
+    """The top-level number ``name`` of a text that is one JSON object; null for other texts and other values."""
+    fields = T.StructType([T.StructField(name, T.DoubleType(), True), T.StructField(END_KEY, T.IntegerType(), True)])
+    parsed = F.from_json(_wrapped(text), T.ArrayType(fields), PARSE_OPTIONS)
+    return F.when(_complete(parsed) & (F.get(parsed, 1).getField(END_KEY) == 0), F.get(parsed, 0).getField(name))
+
+
 def _quoted(name: str) -> str:
     return '"' + name + '"'
 

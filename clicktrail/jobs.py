@@ -17,19 +17,24 @@ Tables:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import aggregates, approx, quality, ranking, retention, transforms
-from clicktrail.plans import convert, reports
+from clicktrail.operators import aggregates, approx, audience, dropout, quality, ranking, retention, transforms
+from clicktrail.plans import convert, repair, reports
 from clicktrail.session import is_file, materialize, path_exists, work_path
 from clicktrail.sources import export, tsv
 from clicktrail.sources.reports import read_report, read_reports
 from clicktrail.sources.reports import write_report as write_report_folder
 from clicktrail.streaming import export_lines as stream_lines
-from clicktrail.streaming import publish, running
+from clicktrail.streaming import live_reports, publish, running
 from clicktrail.streaming.sources import click_stream, export_line_stream
 
+# First day of the course whose clicks the tables hold.
+COURSE_START = dt.datetime(2013, 3, 1, tzinfo=dt.timezone.utc)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder ``data_dir``."""
@@ -71,6 +76,11 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.weekly_retention(click_log(spark, data_dir))
 
 
+def predict_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four weeks into the course: how likely each learner is never to return."""
+    return dropout.predict_dropout(click_log(spark, data_dir), COURSE_START + dt.timedelta(weeks=4))
+
+
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos within the ten highest distinct viewer counts, with dense rank."""
     return reports.top_videos(click_log(spark, data_dir), n=10)
@@ -104,6 +114,11 @@ def video_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.video_viewers(click_log(spark, data_dir))
 
 
+def video_audience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers of every minute of every video."""
+    return audience.video_audience_curve(click_log(spark, data_dir))
+
+
 def distinct_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct (user, full user agent) pair."""
     return aggregates.distinct_user_agents(click_log(spark, data_dir))
@@ -321,6 +336,11 @@ def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quality.quarantine_bad_tsv_lines(converted_lines(spark, data_dir)), "quarantined_tsv")
 
 
+def repair_converted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converted events, broken ones restored, also written as text that the reports can read."""
+    return repair.write_repaired_lines(spark, converted_lines(spark, data_dir), work_path(spark, "repaired"))
+
+
 def export_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines by outcome."""
     return quality.export_quality_summary(export_lines(spark, data_dir))
@@ -476,3 +496,10 @@ def stream_load_clicks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = work_path(spark, "stream_load_clicks_table"), work_path(spark, "stream_load-checkpoint")
     stream_lines.start_load_clicks(_export_stream(spark, data_dir), table, checkpoint).awaitTermination()
     return stream_lines.read_clicks_table(spark, table)
+
+
+def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four text reports (n = 10), republished together after every batch."""
+    out, checkpoint = work_path(spark, "stream_reports"), work_path(spark, "stream_reports-checkpoint")
+    live_reports.start_reports(_clicks_stream(spark, data_dir), out, checkpoint).awaitTermination()
+    return live_reports.read_current_reports(spark, out)

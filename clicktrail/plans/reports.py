@@ -11,9 +11,10 @@ Each report counts a different unit; see ``operators.aggregates``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.agents import browser_engine_sql
@@ -83,6 +84,18 @@ def report_tables(clicks: DataFrame, n: int = 10) -> dict[str, DataFrame]:
     }
 
 
+def refuse_existing(spark: SparkSession, paths: Iterable[str], mode: str) -> None:
+    """Stop before anything is written if one of the output folders exists and is not to be replaced."""
+    taken = [path for path in paths if path_exists(spark, path)]
+    if taken and mode in ("error", "errorifexists"):
+        raise FileExistsError(f"nothing was written, these exist already: {', '.join(taken)}")
+
+
+def report_folders(out_dir: str) -> dict[str, str]:
+    """The folder of each report under ``out_dir``."""
+    return {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORTS}
+
+
 def write_reports(clicks: DataFrame, out_dir: str, n: int = 10, mode: str = "errorifexists") -> dict[str, str]:
     """Write the four reports under ``out_dir``, one folder each; return their paths.
 
@@ -93,10 +106,8 @@ def write_reports(clicks: DataFrame, out_dir: str, n: int = 10, mode: str = "err
     folder, so no partial report remains.
     """
     tables = report_tables(clicks, n)
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
-    taken = [path for path in paths.values() if path_exists(clicks.sparkSession, path)]
-    if taken and mode in ("error", "errorifexists"):
-        raise FileExistsError(f"nothing was written, these exist already: {', '.join(taken)}")
+    paths = report_folders(out_dir)
+    refuse_existing(clicks.sparkSession, paths.values(), mode)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = [pool.submit(write_report, lines, paths[name], mode) for name, lines in tables.items()]
         for future in futures:
@@ -178,3 +189,8 @@ MOST_USED_LANGUAGE_SQL = (
 )
 REPORT_LINES_SQL = report_lines_sql(TOP_VIDEOS_SQL, "page_url", "viewer_count")
 WRITE_REPORT_SQL = report_lines_sql(TOP_ACTIVE_USERS_SQL, "username", "event_count")
+# The reports on the click log itself, whose names can hold line breaks.
+STREAM_REPORTS_SQL = (
+    "SELECT report, line_no, translate(line, chr(13) || chr(10), '  ') AS line "
+    f"FROM ({all_reports_sql('click_log')})"
+)

@@ -30,18 +30,21 @@ MERGE_EVERY = 20
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def _write(rows: DataFrame, out_dir: str, part: str, batch_id: int) -> None:
+def write_part(rows: DataFrame, out_dir: str, part: str, batch_id: int) -> None:
+    """Write one batch's folder of a part of the output, replacing an earlier attempt."""
     # Readers know a finished folder by its marker, whatever the session's setting is.
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(f"{out_dir.rstrip('/')}/{part}/{BATCH_COLUMN}={batch_id}")
 
 
-def _finished(spark: SparkSession, out_dir: str, part: str) -> list[int]:
+def finished_batches(spark: SparkSession, out_dir: str, part: str) -> list[int]:
+    """The batches whose folder of this part is complete, in order."""
     markers = matching_paths(spark, f"{out_dir.rstrip('/')}/{part}/{BATCH_COLUMN}=*/_SUCCESS")
     return sorted(int(re.search(rf"{BATCH_COLUMN}=(\d+)/_SUCCESS$", path)[1]) for path in markers)
 
 
-def _read(spark: SparkSession, out_dir: str, part: str, batch_ids: list[int]) -> DataFrame:
+def read_parts(spark: SparkSession, out_dir: str, part: str, batch_ids: list[int]) -> DataFrame:
+    """What these batches wrote in a part of the output, with their ``batch_id``."""
     folder = f"{out_dir.rstrip('/')}/{part}"
     return spark.read.option("basePath", folder).parquet(*(f"{folder}/{BATCH_COLUMN}={i}" for i in batch_ids))
 
@@ -49,18 +52,18 @@ def _read(spark: SparkSession, out_dir: str, part: str, batch_ids: list[int]) ->
 def add_batch(batch: DataFrame, batch_id: int, out_dir: str, merge: Merge) -> None:
     """Write what a batch adds, and the merged state when it is due."""
     spark = batch.sparkSession
-    _write(batch, out_dir, "changes", batch_id)
-    last = max((i for i in _finished(spark, out_dir, "merged") if i < batch_id), default=-1)
+    write_part(batch, out_dir, "changes", batch_id)
+    last = max((i for i in finished_batches(spark, out_dir, "merged") if i < batch_id), default=-1)
     if batch_id - last >= MERGE_EVERY:
-        _write(read_state(spark, out_dir, merge, batch_id), out_dir, "merged", batch_id)
+        write_part(read_state(spark, out_dir, merge, batch_id), out_dir, "merged", batch_id)
 
 
 def read_state(spark: SparkSession, out_dir: str, merge: Merge, merging: int | None = None) -> DataFrame:
     """The state after all published batches; ``merging`` is a batch whose own merged table is not to be read."""
-    merges = [i for i in _finished(spark, out_dir, "merged") if merging is None or i < merging]
-    before = _read(spark, out_dir, "merged", merges[-1:]).drop(BATCH_COLUMN) if merges else None
-    later = [i for i in _finished(spark, out_dir, "changes") if not merges or i > merges[-1]]
-    return merge(before, _read(spark, out_dir, "changes", later)) if later or before is None else before
+    merges = [i for i in finished_batches(spark, out_dir, "merged") if merging is None or i < merging]
+    before = read_parts(spark, out_dir, "merged", merges[-1:]).drop(BATCH_COLUMN) if merges else None
+    later = [i for i in finished_batches(spark, out_dir, "changes") if not merges or i > merges[-1]]
+    return merge(before, read_parts(spark, out_dir, "changes", later)) if later or before is None else before
 
 
 def _summed(before: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def start_totals(
     def publish(batch: DataFrame, batch_id: int) -> None:
         add_batch(total.added(batch), batch_id, out_dir, _summed)
         if rank:
-            _write(rank(read_totals(batch.sparkSession, out_dir)), out_dir, "ranking", batch_id)
+            write_part(rank(read_totals(batch.sparkSession, out_dir)), out_dir, "ranking", batch_id)
 
     writer = total.rows.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
@@ -101,4 +104,4 @@ def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ranking published after the latest batch."""
-    return _read(spark, out_dir, "ranking", _finished(spark, out_dir, "ranking")[-1:]).drop(BATCH_COLUMN)
+    return read_parts(spark, out_dir, "ranking", finished_batches(spark, out_dir, "ranking")[-1:]).drop(BATCH_COLUMN)

@@ -13,7 +13,7 @@ from clicktrail import jobs
 from clicktrail.operators import aggregates
 from clicktrail.plans import convert, reports
 from clicktrail.streaming import export_lines as stream_lines
-from clicktrail.streaming import publish, running
+from clicktrail.streaming import live_reports, publish, running
 from clicktrail.streaming.sources import click_stream, export_line_stream
 
 
@@ -115,6 +115,32 @@ def test_top_list_is_published_after_every_batch(spark, data_root, tmp_dir, clic
     assert got == want, diff(got, want)
 
 
+def test_reports_are_replaced_together(spark, data_root, tmp_dir, monkeypatch, click_parts):
+    landing, out, ck = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    assert live_reports.read_current_reports(spark, out).count() == 0
+    seen, write = [], live_reports.write_report
+
+    def write_and_look(lines, path, mode):
+        """While reports are being written, a reader still finds four complete ones of one earlier batch."""
+        write(lines, path, mode)
+        folders = live_reports.current_folders(spark, out)
+        assert all(os.path.exists(f"{folder}/_SUCCESS") for folder in folders.values())
+        seen.append({os.path.dirname(folder) for folder in folders.values()})
+
+    monkeypatch.setattr(live_reports, "write_report", write_and_look)
+    monkeypatch.setattr(publish, "MERGE_EVERY", 2)
+    for upto in (1, 3, 5):
+        _feed(click_parts, landing, upto)
+        stream = click_stream(spark, landing, max_files_per_trigger=1)
+        live_reports.start_reports(stream, out, ck).awaitTermination()
+        if upto == 3:
+            _undo_last_commit(ck)
+    assert len(seen) == 4 * 5 and all(len(batches) == (i >= 4) for i, batches in enumerate(seen))
+    got = spark_rows(live_reports.read_current_reports(spark, out))
+    want = duck_rows(duck(f"{data_root}/odd"), reports.STREAM_REPORTS_SQL)
+    assert got == want, diff(got, want)
+
+
 @pytest.fixture()
 def export_parts(spark, data_root, tmp_dir):
     return _split_table(spark, f"{data_root}/odd/export_lines.parquet", f"{tmp_dir}/prepared", 4, "line_id")
