@@ -128,7 +128,7 @@ def mix_sources(
     )
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """One row per pass that takes a document, range-sorted by ``position``; untaken rows go."""
+def in_training_order(mixed: DataFrame, *ties: str) -> DataFrame:
+    """One row per pass that takes a document, range-sorted by ``position`` and then ``ties``; untaken rows go."""
     passes = mixed.select("*", F.explode("positions").alias("position")).drop("positions")
-    return passes.orderBy("position")
+    return passes.orderBy("position", *ties)

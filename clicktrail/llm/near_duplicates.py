@@ -299,16 +299,21 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", reca
     set from the start, so copies are counted and never paired.
 
     A linked pair is met with probability ``recall`` at least; everything met is
-    compared exactly. Keys are whole numbers; rows with a null key are left out.
-    An empty table gives an empty result.
+    compared exactly. Keys are whole numbers. Rows with a null key take part;
+    they name their class, by a number above 2^62 made from the text, only if
+    all its rows are without a key, and have none if they have no words. An
+    empty table gives an empty result.
     """
-    docs = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+    stand_in = F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(1 << 62))
+    docs = df.select(
+        F.coalesce(F.col(key).cast("long"), stand_in).alias("key"), F.col(key).cast("long").alias("name"), F.col(text).alias("text")
+    )
     sketch = F.arrow_udf(_sketches(runs_for(recall)), "struct<set:bigint,size:bigint,tokens:binary,paths:array<bigint>>")
-    sketched = docs.select("key", sketch("text").alias("_s"))
-    stored = materialize(sketched.select("key", "_s.*"), "sketches")
+    sketched = docs.select("key", "name", sketch("text").alias("_s"))
+    stored = materialize(sketched.select("key", "name", "_s.*"), "sketches")
     sets = materialize(
         stored.where("set IS NOT NULL").groupBy("set").agg(
-            F.count("key").alias("copies"), F.min("key").alias("first_key"), 
+            F.count("key").alias("copies"), F.min("key").alias("first_key"),
             *(F.first(c).alias(c) for c in ("size", "tokens", "paths")),
         ), "sets",
     )
@@ -323,6 +328,6 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", reca
         .join(named.select("set", "component").join(names, "component"), "set", "left")
         .select("set", F.coalesce("class_id", "first_key").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    return stored.select("key", "set").join(of_set, "set", "left").select(
-        F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return stored.select("name", "set").join(of_set, "set", "left").select(
+        F.col("name").alias(key), F.coalesce("class_id", "name").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,14 @@ KNOWN = {
 }
 LEARNED = "format"
 ORDER = {kind: place for place, kind in enumerate((*KNOWN, LEARNED))}
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile("[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
+SIGNS = "+/_=-"
 
-# Labelled strings per class from which the grammars are inferred.
+# Strings per class from which the grammars are inferred, and how far each of them is read.
 TRAINING_STRINGS = 400
-LONGEST_EXAMPLE = 200
+EXAMPLE_LENGTH = 200
+# Formats whose verdict a task remembers, to bound its memory.
+REMEMBERED = 200_000
 END = ""
 
 
@@ -63,23 +66,25 @@ class Grammar:
     followed it. In breadth-first order each state is merged into the first
     kept state whose end and next-symbol frequencies, and those of all states
     reached from both, agree within a Hoeffding bound; otherwise it is kept
-    (Carrasco and Oncina's ALERGIA, 1994).
+    (Carrasco and Oncina's ALERGIA, 1994). Strings longer than ``length`` are
+    read as beginnings that far.
     """
 
-    def __init__(self, strings: Iterable[str], confidence: float = 0.05) -> None:
+    def __init__(self, strings: Iterable[str], length: int = EXAMPLE_LENGTH, confidence: float = 0.05) -> None:
         self.bound = math.sqrt(0.5 * math.log(2 / confidence))
         self.counts: list[Counter[str]] = [Counter()]
         self.next: list[dict[str, int]] = [{}]
         for string in sorted(strings):
             state = 0
-            for symbol in string.translate(CLASSES):
+            for symbol in string[:length].translate(CLASSES):
                 self.counts[state][symbol] += 1
                 if symbol not in self.next[state]:
                     self.next[state][symbol] = len(self.next)
                     self.counts.append(Counter())
                     self.next.append({})
                 state = self.next[state][symbol]
-            self.counts[state][END] += 1
+            if len(string) <= length:
+                self.counts[state][END] += 1
         self._merge_states()
         self.costs = [
             {s: math.log((n + 0.1) / (sum(c.values()) + 1)) for s, n in c.items()} for c in self.counts
@@ -126,93 +131,151 @@ class Grammar:
                 self.next[edge[0]][edge[1]] = same
                 self._fold(same, state)
 
-    def likelihood(self, string: str) -> float:
-        """Mean log-likelihood per symbol; what the grammar has never seen costs as much as 1 in 10,000."""
+    def likelihood(self, symbols: str) -> float:
+        """Mean log-likelihood per symbol class; what the grammar has never seen costs as much as 1 in 10,000."""
         state, total, unseen = 0, 0.0, math.log(1e-4)
-        symbols = string.translate(CLASSES)
         for symbol in symbols:
             total += self.costs[state].get(symbol, unseen)
             state = self.next[state].get(symbol, 0)
         return (total + self.costs[state].get(END, unseen)) / (len(symbols) + 1)
 
 
-def candidates(text: str, known: list[tuple[int, str, int]]) -> list[tuple[int, int]]:
-    """Runs of at least 16 credential characters with a digit that no known form touches."""
-    return [
-        match.span() for match in CANDIDATE.finditer(text)
-        if DIGIT.search(match[0]) and not any(start < match.end() and match.start() < end for start, _, end in known)
-    ]
+def candidates(text: str, known: list[tuple[int, str, int]], least: int) -> Iterator[tuple[int, int]]:
+    """Runs of credential characters, without the parts that known spans take.
+
+    What is left on either side of a known span is a run of its own, without the
+    signs that separate it from the span.
+    """
+    taken = sorted((start, end) for start, _, end in known)
+    for match in CANDIDATE.finditer(text):
+        start, end = match.span()
+        if end - start < least:
+            continue
+        for low, high in taken:
+            if low < end and start < high:
+                before = start + len(text[start:low].rstrip(SIGNS))
+                if before - start >= least:
+                    yield start, before
+                start = max(start, high)
+                start = end - len(text[start:end].lstrip(SIGNS))
+        if end - start >= least:
+            yield start, end
+
+
+class Verdicts(dict):
+    """Whether a format, a string of symbol classes, is that of a credential; remembered per format."""
+
+    def __init__(self, kinds: list[tuple[Grammar, int]], ordinary: Grammar, margin: float) -> None:
+        super().__init__()
+        self.kinds, self.ordinary, self.margin = kinds, ordinary, margin
+
+    def __missing__(self, symbols: str) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        best = max((g.likelihood(symbols) for g, least in self.kinds if len(symbols) >= least), default=-math.inf)
+        self[symbols] = found = best > self.ordinary.likelihood(symbols) + self.margin
+        return found
 
 
 SPAN = "struct<start:int,kind:string,end:int>"
-FOUND = f"struct<known:array<{SPAN}>,others:array<struct<start:int,end:int,value:string>>,labelled:array<struct<kind:string,value:string>>>"
+FOUND = f"struct<known:array<{SPAN}>,learned:array<{SPAN}>>"
 SPAN_TYPE = pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
-FOUND_TYPE = pa.struct([
-    ("known", pa.list_(SPAN_TYPE)),
-    ("others", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))),
-    ("labelled", pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))),
-])
-
-
-def scanned(texts: pa.Array) -> pa.Array:
-    """Known spans, the runs that a grammar is to judge, and the credential inside each known span."""
-    out = []
-    for body in texts:
-        body = body.as_py() or ""
-        known = known_spans(body)
-        values = [(kind, KNOWN[kind][0].match(body, start, end)[KNOWN[kind][1]]) for start, kind, end in known]
-        out.append({
-            "known": [{"start": start, "kind": kind, "end": end} for start, kind, end in known],
-            "others": [{"start": a, "end": b, "value": body[a:b]} for a, b in candidates(body, known)],
-            "labelled": [{"kind": kind, "value": value} for kind, value in values],
-        })
-    return pa.array(out, FOUND_TYPE)
-
-
-def training_strings(found: DataFrame, strings: int) -> dict[str, list[str]]:
-    """At most ``strings`` distinct strings per known kind and, as ``format``, of the unlabelled runs."""
-    labelled = found.select(F.inline("labelled"))
-    others = found.select(F.lit(LEARNED).alias("kind"), F.explode("others.value").alias("value"))
-    values = labelled.union(others).where(F.length("value") <= LONGEST_EXAMPLE).distinct()
-    # The smallest hashes of each class: a top-k per class, so no class is gathered.
-    picked = [values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(strings) for kind in ORDER]
-    rows = reduce(DataFrame.union, picked).collect()
-    return {kind: [row["value"] for row in rows if row["kind"] == kind] for kind in ORDER}
+FOUND_TYPE = pa.struct([("known", pa.list_(SPAN_TYPE)), ("learned", pa.list_(SPAN_TYPE))])
+
+
+class Smallest(dict):
+    """The strings with the smallest hashes, ``size`` of them, however many are added."""
+
+    def __init__(self, size: int) -> None:
+        super().__init__()
+        self.size, self.bound = size, 1 << 64
+
+    def add(self, string: str) -> None:
+        place = xxhash.xxh3_64_intdigest(string)
+        if place < self.bound:
+            self[string] = place
+            if len(self) >= 2 * self.size:
+                self.cut()
+
+    def cut(self) -> None:
+        kept = sorted(self.items(), key=lambda item: (item[1], item[0]))[: self.size]
+        self.clear()
+        self.update(kept)
+        if len(kept) == self.size:
+            self.bound = kept[-1][1]
+
+
+def training_strings(texts: DataFrame, strings: int) -> dict[str, list[str]]:
+    """At most ``strings`` distinct values per known kind and, as ``format``, of all other runs that are as long.
+
+    Every text is read; the strings with the smallest hashes are taken, so each
+    task sends no more than it may take itself.
+    """
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {kind: Smallest(strings) for kind in ORDER}
+        shortest = min(least for _, _, least in KNOWN.values())
+        for batch in batches:
+            for body in batch.column(0):
+                text = body.as_py() or ""
+                known = known_spans(text)
+                for start, kind, end in known:
+                    pattern, group, _ = KNOWN[kind]
+                    found[kind].add(pattern.match(text, start, end)[group])
+                for start, end in candidates(text, known, shortest):
+                    found[LEARNED].add(text[start:end])
+        for smallest in found.values():
+            smallest.cut()
+        rows = [(kind, value) for kind, values in found.items() for value in values]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(2)], ["kind", "value"])
+
+    values = texts.mapInArrow(sampled, "kind string, value string").distinct()
+    rows = materialize(values, "training_strings")
+    # A top-k per class, so no class is gathered.
+    picked = [rows.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(strings) for kind in ORDER]
+    taken = reduce(DataFrame.union, picked).collect()
+    return {kind: [row["value"] for row in taken if row["kind"] == kind] for kind in ORDER}
 
 
 def find_secrets(
-    df: DataFrame, key: str = "doc_id", text: str = "text", strings: int = TRAINING_STRINGS, margin: float = 0.5
+    df: DataFrame, key: str = "doc_id", text: str = "text", strings: int = TRAINING_STRINGS, length: int = EXAMPLE_LENGTH,
+    margin: float = 0.5,
 ) -> DataFrame:
     """Per row, its key and the spans of its credentials, as ``known`` and ``learned``.
 
     ``known`` holds the matches of the three known forms: a value assigned to a
     credential's name, an access key id, and a long run of lower-case hex. The
-    values found label the training strings (at most ``strings`` per kind) of
-    one grammar per kind; one more is inferred from the other runs of
-    credential characters. A run that some kind's grammar explains better than
-    the grammar of ordinary runs, by ``margin`` per symbol, is a ``learned`` span.
+    values found label the training strings (at most ``strings`` per kind, read
+    up to ``length`` characters) of one grammar per kind; one more is inferred
+    from the other runs of credential characters. Every run outside the known
+    spans, or the part of it that they leave, is scored: if a kind's grammar
+    explains it better than the grammar of ordinary runs, by ``margin`` per
+    symbol, it is a ``learned`` span. A kind judges runs that are at least as
+    long as its shortest training string.
 
     Spans are arrays of (start, kind, end) in code points, end exclusive, in
-    order of start and kind. The text is read once; later steps read the
-    findings, which are kept in the shared checkpoint folder. Null and empty
-    texts have no spans, repeated rows are kept, and where no labelled string
-    exists nothing is learned.
+    order of start and kind. Texts are read twice and never shuffled. Null and
+    empty texts have no spans, repeated rows are kept, and where no labelled
+    string exists nothing is learned.
     """
-    found = materialize(df.select(F.col(key), F.arrow_udf(scanned, FOUND)(F.col(text)).alias("_found")), "secrets").select(key, "_found.*")
-    strings_of = training_strings(found, strings)
-    ordinary = Grammar(strings_of.pop(LEARNED))
-    grammars = df.sparkSession.sparkContext.broadcast(([Grammar(s) for s in strings_of.values() if s], ordinary))
-
-    @F.arrow_udf(f"array<{SPAN}>")
-    def learned(others: pa.Array) -> pa.Array:
-        kinds, plain = grammars.value
-        out = []
-        for runs in others.to_pylist():
-            out.append([
-                {"start": run["start"], "kind": LEARNED, "end": run["end"]}
-                for run in runs or ()
-                if max((g.likelihood(run["value"]) for g in kinds), default=-math.inf) > plain.likelihood(run["value"]) + margin
-            ])
-        return pa.array(out, pa.list_(SPAN_TYPE))
-
-    return found.select(key, "known", learned(F.col("others")).alias("learned"))
+    strings_of = training_strings(df.select(F.col(text)), strings)
+    ordinary = Grammar(strings_of.pop(LEARNED), length)
+    kinds = [(Grammar(found, length), min(map(len, found))) for found in strings_of.values() if found]
+    verdicts = df.sparkSession.sparkContext.broadcast((kinds, ordinary, margin))
+    shortest = min((least for _, least in kinds), default=None)
+
+    @F.arrow_udf(FOUND)
+    def scanned(texts: pa.Array) -> pa.Array:
+        secret, out = Verdicts(*verdicts.value), []
+        for body in texts:
+            body = body.as_py() or ""
+            known = known_spans(body)
+            runs = candidates(body, known, shortest) if shortest else ()
+            learned = [(start, LEARNED, end) for start, end in runs if secret[body[start:end].translate(CLASSES)]]
+            out.append({
+                name: [{"start": start, "kind": kind, "end": end} for start, kind, end in spans]
+                for name, spans in (("known", known), ("learned", learned))
+            })
+        return pa.array(out, FOUND_TYPE)
+
+    return df.select(F.col(key), scanned.asNondeterministic()(F.col(text)).alias("_found")).select(key, "_found.*")

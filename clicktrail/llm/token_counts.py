@@ -10,17 +10,21 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ends every word, so that pieces which close a word match only there. Never part of UTF-8 text.
-WORD_END = b"\xff"
+# Added to the last byte of a word, and of the pieces that close one: those match only there, and no others do.
+LAST = 256
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Words remembered per task, to bound its memory.
 REMEMBERED = 200_000
 
 
+def with_last_marked(word: bytes) -> tuple[int, ...]:
+    return (*word[:-1], word[-1] + LAST)
+
+
 class PieceCounter(dict):
     """Number of longest-match-first pieces of a word, remembered per word.
 
-    The vocabulary is a trie over bytes. When no edge fits the next byte, the
+    The vocabulary is a trie over bytes, the last byte of a word being marked. When no edge fits the next byte, the
     pieces matched so far are settled: a state's failure link leads to the
     state of what remains unmatched, and the number of pieces popped on the way
     is stored with the link. Each byte is read once, so a word takes time
@@ -29,7 +33,7 @@ class PieceCounter(dict):
     spell counts as one unknown piece.
     """
 
-    def __init__(self, pieces: Iterable[bytes]) -> None:
+    def __init__(self, pieces: Iterable[tuple[int, ...]]) -> None:
         super().__init__()
         self.edges: list[dict[int, int]] = [{}]
         ends = set()
@@ -67,7 +71,7 @@ class PieceCounter(dict):
 
     def __missing__(self, word: str) -> int:
         edges, state, count = self.edges, 0, 0
-        for byte in word.encode() + WORD_END:
+        for byte in with_last_marked(word.encode()):
             while byte not in edges[state]:
                 count += self.popped[state]
                 state = self.fail[state]
@@ -102,7 +106,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def read_pieces(path: str) -> list[bytes]:
+def read_pieces(path: str) -> list[tuple[int, ...]]:
     """The pieces of a byte-level vocabulary file (JSON) whose pieces mark the ends of words."""
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
@@ -112,8 +116,9 @@ def read_pieces(path: str) -> list[bytes]:
     pieces = []
     for piece in model["vocab"]:
         body = piece.removesuffix(suffix)
-        if all(letter in letters for letter in body):
-            pieces.append(bytes(letters[c] for c in body) + (WORD_END if body != piece else b""))
+        if body and all(letter in letters for letter in body):
+            text = bytes(letters[c] for c in body)
+            pieces.append(tuple(text) if body == piece else with_last_marked(text))
     return pieces
 
 
@@ -135,6 +140,6 @@ def count_tokens(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
             tokens.append(sum(map(pieces_of, found)))
         return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], ["n_pretokens", "n_tokens"])
 
-    return df.withColumn("_counted", counted(F.col(text))).withColumns(
-        {"n_pretokens": F.col("_counted.n_pretokens"), "n_tokens": F.col("_counted.n_tokens")}
-    ).drop("_counted")
+    names = [c for c in df.columns if c not in ("n_pretokens", "n_tokens")]
+    rows = df.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), counted(F.col(text)).alias("counted"))
+    return rows.select("row.*", "counted.*")

@@ -62,9 +62,20 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, monkeypatch, sma
 
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_duplicates.near_duplicates(odd_documents(spark)).collect()
-    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in rows) == [
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in rows if r["doc_id"]) == [
         (1, 1, 2), (1, 1, 2), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 5, 0), (6, 1, 2), (7, 7, 0)
     ]
+    unnamed = sorted((r["class_id"] or 0, r["n_links"]) for r in rows if r["doc_id"] is None)
+    assert len(unnamed) == 2 and unnamed[0] == (0, 0) and unnamed[1][0] >= 1 << 62 and unnamed[1][1] == 0
+
+
+def test_rows_without_a_key_are_compared_as_well(spark):
+    texts = {None: prose(1, 200), 4: prose(1, 200) + " end", 5: prose(2, 200)}
+    rows = [*texts.items(), (None, texts[None]), (None, prose(3, 90)), (None, prose(3, 90) + " end")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0, min(r["class_id"], 6), r["n_links"]) for r in found) == [
+        (0, 4, 2), (0, 4, 2), (0, 6, 1), (0, 6, 1), (4, 4, 2), (5, 5, 0)
+    ]
     assert near_duplicates.near_duplicates(no_documents(spark)).count() == 0
 
 

@@ -53,10 +53,11 @@ def test_empty_benchmark_finds_nothing(spark):
     assert benchmark_search.find_benchmark_passages(odd_documents(spark), none).where("n_hit > 0 OR contaminated").count() == 0
 
 
-def greedy(word, pieces):
-    rest, count = word.encode() + token_counts.WORD_END, 0
+def greedy(word, inner, closing):
+    """Longest piece first; one that closes words can only end the word, and no other one can."""
+    rest, count = word.encode(), 0
     while rest:
-        size = next((n for n in range(len(rest), 0, -1) if rest[:n] in pieces), 0)
+        size = next((n for n in range(len(rest), 0, -1) if rest[:n] in (closing if n == len(rest) else inner)), 0)
         if not size:
             return 1
         rest, count = rest[size:], count + 1
@@ -66,13 +67,14 @@ def greedy(word, pieces):
 def test_piece_counts_equal_greedy_matching():
     draw = random.Random(3)
     for _ in range(40):
-        pieces = {"".join(draw.choices("abc", k=draw.randrange(1, 6))).encode() + draw.choice((b"", token_counts.WORD_END)) for _ in range(12)}
+        inner, closing = ({"".join(draw.choices("abcé", k=draw.randrange(1, 6))).encode() for _ in range(8)} for _ in range(2))
         if draw.random() < 0.7:
-            pieces |= {c.encode() + end for c in "abc" for end in (b"", token_counts.WORD_END)}
-        counter = token_counts.PieceCounter(pieces)
+            for pieces in (inner, closing):
+                pieces |= {bytes([b]) for b in "abcé".encode()}
+        counter = token_counts.PieceCounter([*map(tuple, inner), *map(token_counts.with_last_marked, closing)])
         for _ in range(200):
-            word = "".join(draw.choices("abcd", weights=(5, 5, 5, 0.1), k=draw.randrange(1, 15)))
-            assert counter[word] == greedy(word, pieces), (word, pieces)
+            word = "".join(draw.choices("abcéd", weights=(5, 5, 5, 2, 0.1), k=draw.randrange(1, 15)))
+            assert counter[word] == greedy(word, inner, closing), (word, inner, closing)
 
 
 def test_token_counts_from_a_vocabulary_file(spark, tmp_path):
@@ -92,19 +94,35 @@ def test_secrets_known_and_learned(spark):
     def made_up(size, alphabet="0123456789abcdef"):
         return "".join(draw.choices(alphabet, k=size))
 
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    ids, keys = "ABCDEFGHIJKLMNOP0123456789", letters + "0123456789"
     # Made-up credentials, in texts made up for the test.
-    rows = [(i, f"{prose(i, 20)} password={made_up(18)} and AKIA{made_up(16, 'ABCDEFGHIJKLMNOP0123456789')} {made_up(40)}") for i in range(60)]
+    rows = [(i, f"{prose(i, 20)} password={made_up(40, keys)} and {made_up(40)}, AKIA{made_up(16, ids)}") for i in range(60)]
+    rows[:5] = [(i, f"{text}/{made_up(40, keys)}") for i, text in rows[:5]]
     rows += [(i, f"{prose(i, 9)} item-number-{i}-of-the-{prose(i, 1).strip('.')}-collection") for i in range(100, 160)]
-    rows += [(200, "secret: token = long-enough-value"), (201, "TOKEN = 'abc'"), (202, "é api-key=abcdef"), (203, f"see {made_up(18)} here"), (204, None), (205, "")]
+    rows += [(i, " ".join(made_up(draw.randrange(6, 12), letters[26:]) for _ in range(20))) for i in range(300, 330)]
+    rows += [
+        (200, "secret: token = long-enough-value"), (201, "TOKEN = 'abc'"), (202, "é api-key=abcdef"),
+        (203, f"see {made_up(40, keys)} here"), (204, None), (205, ""), (206, f"see {made_up(40, letters)} here"),
+    ]
     found = {r["doc_id"]: r for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert len(found) == len(rows)
     for i in range(60):
-        assert [s["kind"] for s in found[i]["known"]] == ["assign", "access", "hex"]
+        assert [s["kind"] for s in found[i]["known"]] == ["assign", "hex", "access"]
+        # The key beside a known id is scored on its own.
+        assert [(s["start"], s["end"]) for s in found[i]["learned"]] == [(len(rows[i][1]) - 40, len(rows[i][1]))] * (i < 5)
     assert all(not found[i]["known"] and not found[i]["learned"] for i in range(100, 160))
     # The first match takes the words it covers, also when its value is too short to count.
-    assert not found[200]["known"] and not found[201]["known"] and not found[204]["known"] and not found[205]["known"]
-    assert not found[202]["known"]
-    assert [(s["start"], s["end"]) for s in found[203]["learned"]] == [(4, 22)]
+    assert not any(found[i]["known"] for i in (200, 201, 202, 204, 205))
+    # With digits or without.
+    assert all([(s["start"], s["end"]) for s in found[i]["learned"]] == [(4, 44)] for i in (203, 206))
+
+
+def test_what_known_spans_leave_of_a_run_is_a_candidate():
+    text = "aaaaaa" + "K" * 5 + "bbb" + "K" * 5 + "/cccccc dd eeeeeee"
+    known = [(6, "x", 11), (8, "y", 10), (14, "x", 19)]
+    assert [text[a:b] for a, b in secret_scan.candidates(text, known, 6)] == ["aaaaaa", "cccccc", "eeeeeee"]
+    assert [text[a:b] for a, b in secret_scan.candidates(text, known, 3)] == ["aaaaaa", "bbb", "cccccc", "eeeeeee"]
 
 
 def test_secrets_of_odd_rows(spark):
