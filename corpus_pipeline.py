@@ -21,16 +21,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.score_quality(whole, model).where("predicted = 1").select("document.*")
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with their places, from 1, in the order in which they are stored."""
+    stored = docs if ranking.is_stored(docs) else materialize(docs, "ordered")
+    return ranking.number_stored_rows(stored, name)
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate class; repeated rows count as copies."""
-    classes = near_duplicates.near_duplicates(docs)
-    others = classes.where("class_id <> doc_id").select("doc_id").distinct()
-    repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = docs.join(others, "doc_id", "left_anti")
-    if repeated.isEmpty():
-        return first.select(docs.columns)
-    once = first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """The first stored document of every near-duplicate class; ids may be missing or shared."""
+    placed = numbered(docs, "_place")
+    classes = near_duplicates.near_duplicates(placed, key="_place")
+    others = classes.where("class_id <> _place").select("_place")
+    return placed.join(others, "_place", "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,15 +48,13 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The document at which a source's share ends is kept whole.
     """
     whole = docs.select(F.struct("*").alias("document"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix_sources(whole, queries.cycled_schedules(docs))
-    return mixing.in_training_order(mixed.select("document", "positions")).select("document.*")
+    mixed = mixing.mix_sources(whole, queries.cycled_schedules(docs)).select("source", "doc_id", "document", "positions")
+    return mixing.in_training_order(mixed, "source", "doc_id", "document").select("document.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their shard and their slot in it; the slots of a shard follow the order of ``docs``."""
-    stored = docs if ranking.is_stored(docs) else materialize(docs, "ordered")
-    numbered = ranking.number_stored_rows(stored, "_place")
-    return sharding.assign_shards(numbered, "doc_id", queries.SHARDS, "_place").drop("_place")
+    return sharding.assign_shards(numbered(docs, "_place"), "doc_id", queries.SHARDS, "_place").drop("_place")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
