@@ -22,14 +22,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import aggregates, approx, audience, dropout, quality, ranking, retention, transforms
+from clicktrail.operators import (
+    aggregates,
+    approx,
+    audience,
+    dropout,
+    overlap,
+    paths,
+    quality,
+    ranking,
+    retention,
+    sessions,
+    transforms,
+)
 from clicktrail.plans import convert, repair, reports
 from clicktrail.session import is_file, materialize, path_exists, work_path
 from clicktrail.sources import export, tsv
 from clicktrail.sources.reports import read_report, read_reports
 from clicktrail.sources.reports import write_report as write_report_folder
 from clicktrail.streaming import export_lines as stream_lines
-from clicktrail.streaming import live_reports, publish, running
+from clicktrail.streaming import live_reports, publish, running, visits
 from clicktrail.streaming.sources import click_stream, export_line_stream
 
 # First day of the course whose clicks the tables hold.
@@ -81,6 +93,21 @@ def predict_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropout.predict_dropout(click_log(spark, data_dir), COURSE_START + dt.timedelta(weeks=4))
 
 
+def common_video_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of videos that at least a twentieth of all learners follow."""
+    return paths.common_video_paths(click_log(spark, data_dir))
+
+
+def approx_week_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners that any two weeks share, estimated from one stored summary per week."""
+    return overlap.week_overlap(materialize(overlap.week_summaries(click_log(spark, data_dir)), "week_summaries"))
+
+
+def name_anonymous_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click, anonymous ones with the name of their session's learner."""
+    return sessions.name_anonymous_clicks(click_log(spark, data_dir))
+
+
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos within the ten highest distinct viewer counts, with dense rank."""
     return reports.top_videos(click_log(spark, data_dir), n=10)
@@ -503,3 +530,11 @@ def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = work_path(spark, "stream_reports"), work_path(spark, "stream_reports-checkpoint")
     live_reports.start_reports(_clicks_stream(spark, data_dir), out, checkpoint).awaitTermination()
     return live_reports.read_current_reports(spark, out)
+
+
+def stream_learner_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner's visits to the course, updated with each batch of export lines."""
+    out, checkpoint = work_path(spark, "stream_learner_visits"), work_path(spark, "stream_learner_visits-checkpoint")
+    visits.start_visits(_export_stream(spark, data_dir), out, checkpoint).awaitTermination()
+    schema = "username string, visit_start timestamp, visit_end timestamp, event_count bigint"
+    return _published(spark, out, lambda: visits.read_visits(spark, out), schema)

@@ -13,7 +13,7 @@ from clicktrail import jobs
 from clicktrail.operators import aggregates
 from clicktrail.plans import convert, reports
 from clicktrail.streaming import export_lines as stream_lines
-from clicktrail.streaming import live_reports, publish, running
+from clicktrail.streaming import live_reports, publish, running, visits
 from clicktrail.streaming.sources import click_stream, export_line_stream
 
 
@@ -159,6 +159,25 @@ def test_stream_conversion_is_exactly_once(spark, data_root, tmp_dir, export_par
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_late_events_lengthen_and_join_visits(spark, data_root, tmp_dir, monkeypatch, merge_every):
+    monkeypatch.setattr(publish, "MERGE_EVERY", merge_every)
+    # Dealt at random, so most events come after later ones.
+    parts = _split_table(spark, f"{data_root}/odd/export_lines.parquet", f"{tmp_dir}/prepared", 5, None)
+    landing, out, ck = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    counts = []
+    for upto in (2, 4, 5):
+        _feed(parts, landing, upto)
+        lines = export_line_stream(spark, landing, max_files_per_trigger=1)
+        visits.start_visits(lines, out, ck).awaitTermination()
+        counts.append(visits.read_visits(spark, out).count())
+        if upto == 4:
+            _undo_last_commit(ck)
+    got = spark_rows(visits.read_visits(spark, out).select("username", "visit_start", "visit_end", "event_count"))
+    want = duck_rows(duck(f"{data_root}/odd"), visits.STREAM_LEARNER_VISITS_SQL)
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("merge_every", [2, 20])
 def test_stream_upsert_replaces_replayed_lines(spark, data_root, tmp_dir, monkeypatch, export_parts, merge_every):
     monkeypatch.setattr(publish, "MERGE_EVERY", merge_every)
