@@ -48,8 +48,11 @@ def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The document at which a source's share ends is kept whole.
     """
     whole = docs.select(F.struct("*").alias("document"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix_sources(whole, queries.cycled_schedules(docs)).select("source", "doc_id", "document", "positions")
-    return mixing.in_training_order(mixed, "source", "doc_id", "document").select("document.*")
+    mixed = mixing.mix_sources(whole, queries.cycled_schedules(docs)).select(
+        "source", "doc_id", F.xxhash64("document").alias("content"), "document", "positions"
+    )
+    # Samples of the sort columns pass through the driver, so the document itself is none of them.
+    return mixing.in_training_order(mixed, "source", "doc_id", "content").select("document.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
