@@ -27,6 +27,7 @@ from clicktrail.operators import (
     approx,
     audience,
     dropout,
+    groups,
     overlap,
     paths,
     quality,
@@ -93,6 +94,11 @@ def predict_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropout.predict_dropout(click_log(spark, data_dir), COURSE_START + dt.timedelta(weeks=4))
 
 
+def learner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners in four groups by the ten course weeks in which they were active, the most active group first."""
+    return groups.learner_groups(click_log(spark, data_dir), COURSE_START)
+
+
 def common_video_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of videos that at least a twentieth of all learners follow."""
     return paths.common_video_paths(click_log(spark, data_dir))
