@@ -38,6 +38,8 @@ CANDIDATE = 0.65
 SETTLED, LEADER_LINK = 0.7, 0.4
 # Members among which a large bucket's leader is chosen, about.
 LEADER_SAMPLE = 16
+# Sets with many copies that are sent to all tasks, at most.
+MANY_SETS = 1000
 # Sets, and shingles, compared exactly in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 4_000_000
 
@@ -288,6 +290,23 @@ def exact_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFram
     return pairs.repartition("blocks").sortWithinPartitions("blocks").mapInArrow(_exact_links, "set bigint, links bigint, parent bigint")
 
 
+def _of_rows(rows: DataFrame, of_set: DataFrame) -> DataFrame:
+    """Every row with what is known of its set.
+
+    All copies of a text have the same set, so the sets of many rows are sent
+    to the rows instead: those with at least one in ``MANY_SETS`` of all copies,
+    of which there are ``MANY_SETS`` at most. Rows without a set stay where they
+    are as well.
+    """
+    of_set = materialize(of_set, "sets")
+    total = of_set.agg(F.sum("copies")).first()[0] or 0
+    many = F.col("copies") * MANY_SETS >= total
+    frequent = rows.join(F.broadcast(of_set.where(many).withColumn("frequent", F.lit(True))), "set", "left")
+    settled = F.col("frequent").isNotNull() | F.col("set").isNull()
+    rest = frequent.where(~settled).select(*rows.columns).join(of_set, "set")
+    return frequent.where(settled).drop("frequent").unionByName(rest)
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", recall: float = 0.999) -> DataFrame:
     """Per row: its key, ``class_id`` and ``n_links``.
 
@@ -326,8 +345,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", reca
     of_set = (
         sets.select("set", "copies", "first_key").join(counted, "set", "left")
         .join(named.select("set", "component").join(names, "component"), "set", "left")
-        .select("set", F.coalesce("class_id", "first_key").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("set", "copies", F.coalesce("class_id", "first_key").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    return stored.select("name", "set").join(of_set, "set", "left").select(
+    return _of_rows(stored.select("name", "set"), of_set).select(
         F.col("name").alias(key), F.coalesce("class_id", "name").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

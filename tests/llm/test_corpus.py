@@ -47,6 +47,7 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, monkeypatch, sma
         # Forces further splits, leaders and pairs of blocks on few rows.
         monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 8)
         monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
+        monkeypatch.setattr(near_duplicates, "MANY_SETS", 20)
     draw, texts = random.Random(4), []
     for group in range(25):
         words = prose(group, 150).split()
