@@ -4,17 +4,20 @@ Each batch writes its own folder, ``changes/batch_id=N``. Spark replays an
 unfinished batch with the same id and the same input, and the replay replaces
 that folder, so a failure between writing and committing changes nothing.
 
-After every ``MERGE_EVERY`` batches the state so far is also written as one
-table, ``merged/batch_id=N``. Readers take the newest finished merge and the
-changes after it, so a read never covers more than that many batches. Nothing is
-deleted: folders older than the newest merge are the operator's to expire. An
-output folder belongs to one checkpoint.
+After every ``MERGE_EVERY`` batches their changes are also written as one table,
+``merged/first_batch=F/batch_id=N``; after as many of these tables, they are
+merged in turn, and so on. So a row is rewritten a few times however long the
+stream runs, and a read covers few folders. Readers leave out every folder whose
+batches a longer merge holds as well. Nothing is deleted: such folders are the
+operator's to expire. An output folder belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,21 +52,63 @@ def read_parts(spark: SparkSession, out_dir: str, part: str, batch_ids: list[int
     return spark.read.option("basePath", folder).parquet(*(f"{folder}/{BATCH_COLUMN}={i}" for i in batch_ids))
 
 
+class Part(NamedTuple):
+    """A complete folder with the changes of some batches, the first to the last."""
+
+    first: int
+    last: int
+    name: str
+
+
+def batches_to_merge(batch_id: int) -> int:
+    """How many of the latest batches are merged after this one."""
+    size, longer = 0, MERGE_EVERY
+    while longer > size and (batch_id + 1) % longer == 0:
+        size, longer = longer, longer * MERGE_EVERY
+    return size
+
+
+def current_parts(spark: SparkSession, out_dir: str, merging: int | None = None) -> list[Part]:
+    """The folders that together hold every batch once, in order; ``merging`` is a batch whose own merge is not to be read."""
+    parts = [Part(i, i, "changes") for i in finished_batches(spark, out_dir, "changes")]
+    for path in matching_paths(spark, f"{out_dir.rstrip('/')}/merged/first_batch=*/{BATCH_COLUMN}=*/_SUCCESS"):
+        first, last = map(int, re.search(rf"first_batch=(\d+)/{BATCH_COLUMN}=(\d+)/_SUCCESS$", path).groups())
+        if merging is None or last < merging:
+            parts.append(Part(first, last, f"merged/first_batch={first}"))
+    current: list[Part] = []
+    for part in sorted(parts, key=lambda p: (p.first, -p.last, p.name == "changes")):
+        if not current or part.last > current[-1].last:
+            current.append(part)
+    return current
+
+
+def merged_parts(spark: SparkSession, out_dir: str, merge: Merge, parts: list[Part]) -> DataFrame:
+    """The state after the changes in ``parts``."""
+    before = None
+    if parts[0].name != "changes":
+        before = read_parts(spark, out_dir, parts[0].name, [parts[0].last]).drop(BATCH_COLUMN)
+        parts = parts[1:]
+    batches: dict[str, list[int]] = {}
+    for part in parts:
+        batches.setdefault(part.name, []).append(part.last)
+    if not batches:
+        return before
+    return merge(before, reduce(DataFrame.unionByName, (read_parts(spark, out_dir, name, ids) for name, ids in batches.items())))
+
+
 def add_batch(batch: DataFrame, batch_id: int, out_dir: str, merge: Merge) -> None:
-    """Write what a batch adds, and the merged state when it is due."""
+    """Write what a batch adds, and merge the latest batches when that is due."""
     spark = batch.sparkSession
     write_part(batch, out_dir, "changes", batch_id)
-    last = max((i for i in finished_batches(spark, out_dir, "merged") if i < batch_id), default=-1)
-    if batch_id - last >= MERGE_EVERY:
-        write_part(read_state(spark, out_dir, merge, batch_id), out_dir, "merged", batch_id)
+    size = batches_to_merge(batch_id)
+    if size:
+        latest = [part for part in current_parts(spark, out_dir, batch_id) if part.last > batch_id - size]
+        write_part(merged_parts(spark, out_dir, merge, latest), out_dir, f"merged/first_batch={latest[0].first}", batch_id)
 
 
-def read_state(spark: SparkSession, out_dir: str, merge: Merge, merging: int | None = None) -> DataFrame:
-    """The state after all published batches; ``merging`` is a batch whose own merged table is not to be read."""
-    merges = [i for i in finished_batches(spark, out_dir, "merged") if merging is None or i < merging]
-    before = read_parts(spark, out_dir, "merged", merges[-1:]).drop(BATCH_COLUMN) if merges else None
-    later = [i for i in finished_batches(spark, out_dir, "changes") if not merges or i > merges[-1]]
-    return merge(before, read_parts(spark, out_dir, "changes", later)) if later or before is None else before
+def read_state(spark: SparkSession, out_dir: str, merge: Merge) -> DataFrame:
+    """The state after all published batches."""
+    return merged_parts(spark, out_dir, merge, current_parts(spark, out_dir))
 
 
 def _summed(before: DataFrame | None, changes: DataFrame) -> DataFrame:

@@ -81,12 +81,28 @@ def test_totals_survive_stops_replays_and_merges(
     _feed(click_parts, landing, 5)
     run()
     assert len(glob.glob(f"{out}/changes/batch_id=*")) == 5
-    assert len(glob.glob(f"{out}/merged/batch_id=*")) == 5 // merge_every
+    assert len(glob.glob(f"{out}/merged/first_batch=*/batch_id=*")) == 5 // merge_every
     got = spark_rows(publish.read_totals(spark, out))
     want = duck_rows(duck(f"{data_root}/odd"), sql)
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("merge_every", [[3], [2, 3]])
+def test_rows_are_rewritten_few_times(spark, tmp_dir, monkeypatch, merge_every):
+    """Merges of merges hold every batch once, also when their interval is changed on the way."""
+    out, batches = f"{tmp_dir}/out", 20
+    for batch_id in range(batches):
+        monkeypatch.setattr(publish, "MERGE_EVERY", merge_every[batch_id * len(merge_every) // batches])
+        added = spark.range(1).selectExpr(f"'b{batch_id}' AS name", "1L AS n").union(spark.range(1).selectExpr("'all'", "1L"))
+        publish.add_batch(added.coalesce(1), batch_id, out, publish._summed)
+    assert {r["name"]: r["n"] for r in publish.read_totals(spark, out).collect()} == {"all": batches} | {f"b{i}": 1 for i in range(batches)}
+    parts = publish.current_parts(spark, out)
+    assert [i for p in parts for i in range(p.first, p.last + 1)] == list(range(batches)) and len(parts) <= 6
+    if merge_every == [3]:
+        # Batches 0-8 and 9-17 were merged from merges; the last two wait.
+        assert [(p.first, p.last) for p in parts] == [(0, 8), (9, 17), (18, 18), (19, 19)]
+
+
 def test_language_scores_stream(spark, data_root, tmp_dir, click_parts):
     landing, out, ck = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ck"
     for upto in (3, 5):
