@@ -32,8 +32,10 @@ def plain_overlap(text, items):
 def test_benchmark_passages_match_a_plain_search(spark, monkeypatch, windows_at_once):
     monkeypatch.setattr(benchmark_search, "WINDOWS_AT_ONCE", windows_at_once)
     draw = random.Random(5)
-    items = [(1, prose(10, 40)), (2, prose(11, 13)), (3, "Amber, birch"), (4, prose(12, 9)), (5, None), (6, ""), (10, prose(10, 40)), (7, "Größe é")]
+    items = [(1, prose(10, 40)), (2, prose(11, 13)), (3, "Amber, birch"), (4, prose(12, 9)), (5, None), (6, ""), (10, prose(10, 40)), (7, "Größe é"), (8, prose(13, 2500))]
     texts = [None, "", "größe É", "größe é"]
+    # Passages around the places where the long item is cut.
+    texts += [" ".join(items[-1][1].split()[start : start + 14]) for start in (985, 999, 1000, 1012, 1999, 2486)]
     for seed in range(60):
         body = prose(100 + seed, draw.randrange(1, 120)).split()
         passage = (items[draw.choice((0, 1, 3))][1] or "").upper().split()
@@ -42,7 +44,9 @@ def test_benchmark_passages_match_a_plain_search(spark, monkeypatch, windows_at_
         texts.append(" ".join(body[:at] + passage[start : start + draw.randrange(5, 30)] + body[at:]))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    rows = benchmark_search.find_benchmark_passages(docs, benchmark).collect()
+    found = benchmark_search.find_benchmark_passages(docs.withColumns({"_found": F.lit(1), "_more": F.lit(2)}), benchmark)
+    assert found.columns == ["doc_id", "text", "_found", "_more", "n_words", "n_hit", "items", "contaminated"]
+    rows = found.collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in rows} == {
         i: plain_overlap(text, items) for i, text in enumerate(texts)
     }
