@@ -36,7 +36,7 @@ from clicktrail.operators import (
     sessions,
     transforms,
 )
-from clicktrail.plans import convert, repair, reports
+from clicktrail.plans import convert, erasure, repair, reports
 from clicktrail.session import is_file, materialize, path_exists, work_path
 from clicktrail.sources import export, tsv
 from clicktrail.sources.reports import read_report, read_reports
@@ -304,6 +304,19 @@ def load_clicks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.read_clicks_table(spark, table)
 
 
+def erase_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks table after learners whose names begin with 5c were erased and every export file was loaded again."""
+    lines = export_lines(spark, data_dir)
+    table, text, new_table, new_text = (work_path(spark, name) for name in ("clicks", "text", "erased_clicks", "erased_text"))
+    convert.load_clicks_table(spark, lines, table, on_bad="drop")
+    convert.incremental_convert(spark, lines, text, on_bad="drop")
+    learners = convert.read_clicks_table(spark, table).where(F.col("username").startswith("5c")).select("username")
+    erasure.erase_from_clicks_table(spark, learners, table, new_table)
+    erasure.erase_from_converted(spark, learners, text, new_text, convert.DONE_FILES_DIR)
+    convert.load_clicks_table(spark, lines, new_table, on_bad="drop")
+    return convert.read_clicks_table(spark, new_table)
+
+
 # Text reports over converted lines.
 
 

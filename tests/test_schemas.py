@@ -45,6 +45,7 @@ SCHEMAS = {
     "tsv_round_trip": FIELDS_TIMED,
     "incremental_convert": "source_file string, line string",
     "load_clicks_table": CLICKS_TABLE,
+    "erase_learners": CLICKS_TABLE,
     "active_users_report": LINES,
     "top_videos_report": LINES,
     "browser_report": LINES,
